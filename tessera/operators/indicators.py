@@ -82,3 +82,42 @@ def technical_indicators(bars: DataFrame, key: str = "symbol", order: str = "tra
     out = out.withColumn("macd_signal", ema(F.col("macd"), 9, w))
     out = out.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal"))
     return out.drop("_d", "_sd20", "_ema12", "_ema26", "_g", "_l")
+
+
+# ---- reference SQL (DuckDB): the same indicators, with the EMA as an explicit weighted sum --------------
+
+def _full_sql(fn: str, x: str, n: int) -> str:
+    frame = f"over (partition by symbol order by trading_date rows between {n - 1} preceding and current row)"
+    return f"case when count({x}) {frame} = {n} then {fn}({x}) {frame} end"
+
+
+def _ema_sql(x: str, span: int) -> str:
+    r = 1.0 - 2.0 / (span + 1)
+    frame = (f"over (partition by symbol order by trading_date "
+             f"rows between {ema_frame(span) - 1} preceding and current row)")
+    weights = f"list_transform(list({x}) {frame}, lambda v, i: pow({r!r}, len(list({x}) {frame}) - i))"
+    weighted = f"list_transform(list({x}) {frame}, lambda v, i: v * pow({r!r}, len(list({x}) {frame}) - i))"
+    return f"list_sum({weighted}) / list_sum({weights})"
+
+
+def indicators_cte(source: str) -> str:
+    """CTE ``ind`` over a relation ``source`` with symbol, trading_date, close_price and volume."""
+    lag = "over (partition by symbol order by trading_date)"
+    return f"""
+base as (select *, coalesce(close_price - lag(close_price) {lag}, 0) as d,
+                close_price / nullif(lag(close_price) {lag}, 0) - 1 as price_change,
+                close_price / nullif(lag(close_price, 5) {lag}, 0) - 1 as price_change_5d
+         from {source} where close_price is not null),
+step1 as (select *, {_full_sql('avg', 'close_price', 5)} as ma_5, {_full_sql('avg', 'close_price', 20)} as ma_20,
+                 {_full_sql('avg', 'close_price', 50)} as ma_50, {_full_sql('stddev_samp', 'close_price', 20)} as sd20,
+                 {_full_sql('avg', 'cast(volume as double)', 20)} as volume_ma,
+                 {_full_sql('avg', 'greatest(d, 0)', 14)} as g, {_full_sql('avg', 'greatest(-d, 0)', 14)} as l,
+                 {_full_sql('stddev_samp', 'price_change', 20)} as volatility,
+                 {_ema_sql('close_price', 12)} - {_ema_sql('close_price', 26)} as macd
+          from base),
+ind as (select *, case when g + l <> 0 then 100.0 * g / (g + l) end as rsi, ma_20 as bb_middle,
+               ma_20 + 2 * sd20 as bb_upper, ma_20 - 2 * sd20 as bb_lower,
+               {_ema_sql('macd', 9)} as macd_signal, macd - {_ema_sql('macd', 9)} as macd_histogram,
+               volume / nullif(volume_ma, 0) as volume_ratio
+        from step1)
+"""

@@ -194,3 +194,78 @@ def analysis_report(ind: DataFrame, profiles: DataFrame, as_of) -> DataFrame:
                     F.struct(F.col("risk_level").alias("level"), F.col("volatility")).alias("risk_assessment"),
                     F.coalesce("anomalies", F.array()).alias("anomalies"),
                     F.col("advice").alias("recommendations")))
+
+
+# ---- reference SQL (DuckDB) for the per-symbol analysis --------------------------------------------------
+
+def analysis_sql(source_sql: str, select: str) -> str:
+    """Wraps a final ``select`` over CTEs ind, latest, anomalies, perf, tech for bars from ``source_sql``."""
+    from tessera.operators.indicators import indicators_cte
+    return f"""
+with loaded as ({source_sql}), {indicators_cte('loaded')},
+ranked as (select *, lag(close_price) over (partition by symbol order by trading_date) as prev_close,
+                  lag(close_price, 4) over (partition by symbol order by trading_date) as close_4_back,
+                  row_number() over (partition by symbol order by trading_date desc) as rn_desc,
+                  count(*) over (partition by symbol) as n,
+                  first_value(close_price) over (partition by symbol order by trading_date) as first_close,
+                  avg(volume) over (partition by symbol) as avg_volume
+           from ind),
+last_row as (select * from ranked where rn_desc = 1),
+latest as (select symbol, trading_date, close_price as current_price,
+                  (close_price - coalesce(prev_close, close_price)) / coalesce(prev_close, close_price) * 100
+                    as price_change_percent,
+                  volume, volume_ratio, rsi, volatility, ma_20, ma_50 from last_row),
+anomalies as (
+  select symbol, 'price_change' as alert_type,
+         case when abs(price_change_percent) > 10 then 'high' else 'medium' end as severity,
+         price_change_percent as value, 5.0 as threshold from latest where abs(price_change_percent) > 5
+  union all select symbol, 'volume_spike', 'medium', volume_ratio, 2.0 from latest where volume_ratio > 2
+  union all select symbol, 'rsi_overbought', 'medium', rsi, 70.0 from latest where rsi > 70
+  union all select symbol, 'rsi_oversold', 'medium', rsi, 30.0 from latest where rsi < 30
+  union all select symbol, 'high_volatility', 'medium', volatility, 0.02 from latest where volatility > 0.02),
+perf as (select symbol, close_price as current_price,
+                case when n > 1 then close_price - prev_close else 0 end as day_change,
+                case when n > 1 then (close_price - prev_close) / prev_close * 100 else 0 end as day_change_percent,
+                case when n > 5 then (close_price / close_4_back - 1) * 100 else 0 end as week_change_percent,
+                (close_price / first_close - 1) * 100 as month_change_percent,
+                volume, avg_volume, volatility, rsi from last_row),
+tech as (select symbol,
+                case when ma_5 > ma_20 and ma_20 > ma_50 then 'bullish' else 'bearish' end as trend,
+                case when rsi > 70 then 'overbought' when rsi < 30 then 'oversold' else 'neutral' end as rsi_signal,
+                case when close_price > bb_upper then 'upper' when close_price < bb_lower then 'lower'
+                     else 'middle' end as bollinger_position,
+                case when macd > macd_signal then 'bullish' else 'bearish' end as macd_signal,
+                case when volatility > 0.03 then 'high' when volatility > 0.02 then 'medium' else 'low' end
+                  as risk_level
+         from last_row)
+{select}
+"""
+
+
+def technical_indicators_sql(source_sql: str) -> str:
+    from tessera.operators.indicators import INDICATOR_COLUMNS
+    return analysis_sql(source_sql, f"select symbol, trading_date, {', '.join(INDICATOR_COLUMNS)} from ind")
+
+
+PORTFOLIO_SELECT = """
+select count(*) as total_symbols, coalesce(sum(a), 0) as total_alerts, count(a) as symbols_with_alerts,
+       avg(volatility) as average_volatility, avg(rsi) as average_rsi,
+       coalesce(min(price_change_percent), 0) as min_change, coalesce(max(price_change_percent), 0) as max_change,
+       coalesce(avg(price_change_percent), 0) as avg_change,
+       case when avg(volatility) > 0.03 or coalesce(sum(a), 0) > 3 then 'high'
+            when avg(volatility) > 0.02 or coalesce(sum(a), 0) > 1 then 'medium' else 'low' end as risk_assessment
+from latest left join (select symbol, count(*) as a from anomalies group by symbol) c using (symbol)
+"""
+
+RECOMMENDATIONS_SELECT = f"""
+select t.symbol, list_filter([
+    case when trend = 'bullish' then '{ADVICE_BULLISH}' else '{ADVICE_BEARISH}' end,
+    case when t.rsi_signal = 'overbought' then '{ADVICE_OVERBOUGHT}'
+         when t.rsi_signal = 'oversold' then '{ADVICE_OVERSOLD}' end,
+    case when p.volume > p.avg_volume * 1.5 then '{ADVICE_VOLUME}' end,
+    case when p.volatility > 0.03 then '{ADVICE_VOLATILITY}' end], lambda x: x is not null)
+  || list_resize(['{ADVICE_PRICE_MOVE}'], coalesce(h.k, 0), '{ADVICE_PRICE_MOVE}') as advice
+from tech t join perf p using (symbol)
+left join (select symbol, count(*) as k from anomalies where alert_type = 'price_change' and severity = 'high'
+           group by symbol) h using (symbol)
+"""

@@ -246,3 +246,50 @@ def market_monitor_run(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF
               .join(mon.technical_summary(ind).select("symbol", "risk_level"), "symbol"))
     return status.select("symbol", "records_count", "first_date", "last_date",
                          F.coalesce("alert_count", F.lit(0)).cast("bigint").alias("alert_count"), "risk_level")
+
+
+# ---- reference SQL (DuckDB) of the market jobs, run over the landed tables ----------------------------
+
+_IND_COLS = ", ".join(INDICATOR_COLUMNS)
+TECHNICAL_INDICATORS_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, f"select symbol, trading_date, {_IND_COLS} from ind")
+LATEST_METRICS_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, "select * from latest")
+MARKET_ANOMALIES_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, "select * from anomalies")
+PERFORMANCE_SUMMARY_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, "select * from perf")
+TECHNICAL_SUMMARY_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, "select * from tech")
+PORTFOLIO_SUMMARY_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, mon.PORTFOLIO_SELECT)
+RECOMMENDATIONS_SQL = mon.analysis_sql(bm.LOAD_BARS_SQL, mon.RECOMMENDATIONS_SELECT)
+CSV_SNAPSHOT_SQL = mon.analysis_sql(
+    bm.LOAD_BARS_SQL, f"select {', '.join(bm.BAR_COLS)}, {_IND_COLS} from ind")
+BAR_SNAPSHOT_MANIFEST_SQL = f"""
+select symbol, 'stock_data' as data_type, strftime(timestamp '{MARKET_AS_OF}', '%Y%m%d_%H%M%S') as stamp,
+       count(*) as records_count, min(trading_date) as start_date, max(trading_date) as end_date
+from ({bm.LOAD_BARS_SQL}) b group by symbol
+"""
+MARKET_MONITOR_RUN_SQL = mon.analysis_sql(
+    f"""select * from ({bm.LOAD_BARS_SQL}) b where close_price is not null
+        and trading_date > date '{MARKET_AS_OF_DATE}' - interval 1 month
+        and trading_date <= date '{MARKET_AS_OF_DATE}'""",
+    """select symbol, count(*) as records_count, min(trading_date) as first_date, max(trading_date) as last_date,
+              coalesce(max(a.k), 0) as alert_count, max(t.risk_level) as risk_level
+       from ind left join (select symbol, count(*) as k from anomalies group by symbol) a using (symbol)
+       join tech t using (symbol) group by symbol""")
+ARCHIVE_AGED_SNAPSHOTS_SQL = f"""
+select t.tier, coalesce(c.n, 0) as rows
+from (values ('hot'), ('cold')) t(tier)
+left join (select case when data_fetched_at < timestamp '{MARKET_AS_OF}' - interval 30 day then 'cold' else 'hot' end
+                  as tier, count(*) as n from bars group by 1) c using (tier)
+"""
+COMPANY_PROFILES_SQL = """
+with ok as (select * from profile_docs
+            where payload is not null and json_valid(payload) and json_type(payload::json) = 'OBJECT'),
+latest as (select *, row_number() over (partition by symbol order by fetched_at desc, doc_id desc) as rn from ok)
+select symbol, coalesce(payload->>'longName', 'N/A') as name, coalesce(payload->>'sector', 'N/A') as sector,
+       coalesce(payload->>'industry', 'N/A') as industry,
+       coalesce(cast(cast(payload->>'marketCap' as decimal(38, 0)) as bigint), 0) as market_cap,
+       coalesce(cast(cast(payload->>'fullTimeEmployees' as decimal(38, 0)) as bigint), 0) as employees,
+       coalesce(payload->>'website', 'N/A') as website,
+       coalesce(payload->>'longBusinessSummary', 'N/A') as description,
+       coalesce(payload->>'country', 'N/A') as country, coalesce(payload->>'currency', 'N/A') as currency,
+       coalesce(payload->>'exchange', 'N/A') as exchange, fetched_at
+from latest where rn = 1
+"""
