@@ -184,8 +184,8 @@ def run_checks(checks: DataFrame, fail_on_error: bool = False) -> DataFrame:
     bad = (F.col("status") == "FAIL") | (F.col("success") == F.lit(False))
     if fail_on_error:
         bad = bad | (F.col("status") == "ERROR")
-    flag = checks.agg(F.max(F.coalesce(bad, F.lit(False)).cast("int")).alias("_bad"))
-    return (checks.crossJoin(F.broadcast(flag))
+    flag = checks.agg(F.max(F.coalesce(bad, F.lit(False)).cast("int")).alias("_bad")).withColumn("_one", F.lit(1))
+    return (checks.withColumn("_one", F.lit(1)).join(F.broadcast(flag), "_one").drop("_one")
             .withColumn("overall", F.when(F.col("_bad") == 1, "FAIL").otherwise("PASS")).drop("_bad"))
 
 
