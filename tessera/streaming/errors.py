@@ -21,7 +21,7 @@ from tessera.operators import errors as er
 from tessera.operators.ticks import bucket_start, interval_micros
 from tessera.plans.errors import ERROR_PATTERNS_SQL, ERROR_RECORDS_SQL, error_records_sql
 from tessera.sources.schemas import ERROR_EVENTS
-from tessera.streaming.tables import EpochLog, KeyedTable, run_available
+from tessera.streaming.tables import EpochLog, KeyedTable, keyed_join, run_available
 
 S, L, B, TS = T.StringType(), T.LongType(), T.BooleanType(), T.TimestampNTZType()
 
@@ -62,7 +62,8 @@ def merge_records(records: KeyedTable, batch_records: DataFrame, epoch: int) ->
     before = records.rows_for(incoming, epoch)
     winners = er.latest_writes(before.unionByName(incoming)).select(*RECORD_SCHEMA.fieldNames())
     changed = winners.subtract(before).persist(StorageLevel.MEMORY_AND_DISK)
-    prev = before.join(changed.select("error_id"), "error_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    prev = keyed_join(before, changed.select("error_id"), ["error_id"], "left_semi").persist(
+        StorageLevel.MEMORY_AND_DISK)
     records.write(epoch, changed)
     return prev, changed
 
@@ -176,19 +177,20 @@ def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT)
         in_head = new_heads.select("pattern", F.explode("head").alias("h")).select(
             "pattern", F.col("h.error_id").alias("error_id"), F.lit(True).alias("_in_head"))
         head_members = (old_heads.unionByName(new_heads).select("pattern", F.explode("head").alias("h"))
-                        .select("pattern", "h.error_id", "h.severity").join(added, "error_id", "left_anti"))
+                        .select("pattern", "h.error_id", "h.severity"))
+        head_members = keyed_join(head_members, added.select("error_id"), ["error_id"], "left_anti")
         candidates = added.select("pattern", "error_id", "severity").unionByName(head_members).distinct()
         severe = F.col("severity").isin("high", "critical")
-        judged = (candidates.join(in_head, ["pattern", "error_id"], "left")
+        judged = (keyed_join(candidates, in_head, ["pattern", "error_id"], "left")
                   .withColumn("_notify", severe | F.col("_in_head").isNull())
                   .withColumn("reason", F.when(severe, F.col("severity")).otherwise("repeat"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         now_notified = judged.filter("_notify").select(*NOTIFIED_SCHEMA.fieldNames())
         dropped = judged.filter(~F.col("_notify")).select("error_id").unionByName(
-            removed.select("error_id").join(changed.select("error_id"), "error_id", "left_anti"))
+            keyed_join(removed.select("error_id"), changed.select("error_id"), ["error_id"], "left_anti"))
         notified.write(epoch, now_notified, deletes=dropped)
-        emitted.append(epoch, now_notified.join(emitted.read(before=epoch).select("error_id"), "error_id",
-                                                "left_anti"))
+        emitted.append(epoch, keyed_join(now_notified, emitted.read(before=epoch).select("error_id"), ["error_id"],
+                                         "left_anti"))
         for df in (prev, changed, removed, added, touched, old_heads, new_heads, judged):
             df.unpersist()
 

@@ -41,6 +41,18 @@ def write_epoch(df: DataFrame, folder: str, fmt: str = "parquet") -> bool:
     return True
 
 
+def keyed_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join on ``on`` treating NULL keys as equal (a NULL key is a key like any other here)."""
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in on],
+                           *[c for c in right.columns if c not in on])
+    cond = None
+    for c in on:
+        part = left[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*[f"_k_{c}" for c in on])
+
+
 class KeyedTable:
     """Upsert target keyed by ``key`` with a fixed ``schema`` (the value columns include the key)."""
 
@@ -69,7 +81,7 @@ class KeyedTable:
         reduces the history of the keys it touches.
         """
         on = on or self.key
-        log = self._log(before).join(keys.select(*on).distinct(), on, "left_semi")
+        log = keyed_join(self._log(before), keys.select(*on).distinct(), on, "left_semi")
         values = [c for c in self.stored.fieldNames() if c not in self.key and c != EPOCH]
         newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), EPOCH).alias("_v")).select(*self.key, "_v.*")
         return newest.filter(~F.col(DELETED)).select(*self.schema.fieldNames())
