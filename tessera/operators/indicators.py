@@ -30,25 +30,51 @@ def full(fn, x: Column, n: int, w: WindowSpec) -> Column:
 
 
 def ema_frame(span: int) -> int:
+    """Rows of a truncated EMA frame whose dropped weight is below ``EMA_TOLERANCE`` (used by the SQL)."""
     r = 1.0 - 2.0 / (span + 1)
     return min(EMA_MAX_FRAME, max(1, math.ceil(math.log(EMA_TOLERANCE) / math.log(r))))
 
 
-def ema(x: Column, span: int, w: WindowSpec) -> Column:
-    """Adjusted EMA ``sum r^i x[t-i] / sum r^i`` folded over a trailing frame sized from the span.
+EMA_BLOCK = 128
+POSITION, BLOCK, OFFSET = "_pos", "_blk", "_off"
 
-    Spark has no recursive window function. The frame is long enough that the dropped weight is below
-    ``EMA_TOLERANCE`` relative to the kept weight, so the result equals the unbounded sum in doubles;
-    rows before the frame is full use every earlier row exactly. Folding forward (``acc * r + x``)
-    never forms ``r^-i``, so long series cannot overflow.
+
+def with_positions(df: DataFrame, key: str, order: str, block: int = EMA_BLOCK) -> DataFrame:
+    """Row position in its series, and its block and offset for the block-decomposed EMA."""
+    pos = F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+    return (df.withColumn(POSITION, pos).withColumn(BLOCK, F.floor(F.col(POSITION) / block))
+            .withColumn(OFFSET, F.col(POSITION) - F.col(BLOCK) * block))
+
+
+def add_ema(df: DataFrame, name: str, x: Column, span: int, key: str, order: str,
+            block: int = EMA_BLOCK) -> DataFrame:
+    """Adds the adjusted EMA ``sum r^i x[t-i] / sum r^i`` of ``x`` as column ``name``.
+
+    Spark has no recursive window function, so the sum is split at fixed blocks of the series
+    (``with_positions`` must have run). Inside a block it is ``r^o * running_sum(r^-o * x)`` with o the
+    offset in the block, so the exponent never exceeds the block size. The earlier blocks add their
+    end-of-block totals, each decayed by ``r^block`` per block, over a range frame of the few blocks
+    whose weight is still above ``EMA_TOLERANCE``. That frame only moves at block boundaries, so Spark
+    evaluates it once per block: the cost per row is constant, there is no shuffle beyond the series
+    partitioning, and the denominator is the closed-form geometric sum.
     """
     r = 1.0 - 2.0 / (span + 1)
-    values = F.collect_list(x).over(w.rowsBetween(-(ema_frame(span) - 1), 0))
-    zero = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-    folded = F.aggregate(values, zero,
-                         lambda acc, v: F.struct((acc["num"] * r + v).alias("num"), (acc["den"] * r + 1.0).alias("den")),
-                         lambda acc: F.when(acc["den"] > 0, acc["num"] / acc["den"]))
-    return folded
+    if r <= 0.0:
+        return df.withColumn(name, x)
+    if r ** -(block - 1) > 1e150:
+        raise ValueError(f"span {span} is too short for blocks of {block} rows")
+    off, blk = F.col(OFFSET), F.col(BLOCK)
+    local = f"_{name}_local"
+    in_block = Window.partitionBy(key, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    keep = max(1, math.ceil(math.log(EMA_TOLERANCE) / (block * math.log(r)))) if r < 1.0 else 1
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rangeBetween(-keep, -1)
+    out = df.withColumn(local, F.pow(F.lit(r), off) * F.sum(F.pow(F.lit(r), -off) * x).over(in_block))
+    ends = F.collect_list(F.when(off == block - 1, F.struct(blk.alias("b"), F.col(local).alias("t")))).over(earlier)
+    carry = F.aggregate(ends, F.lit(0.0),
+                        lambda acc, e: acc + e["t"] * F.pow(F.lit(r), (blk - 1 - e["b"]) * block))
+    num = F.col(local) + F.pow(F.lit(r), off + 1) * carry
+    den = (1.0 - F.pow(F.lit(r), F.col(POSITION) + 1)) / (1.0 - r)
+    return out.withColumn(name, num / den).drop(local)
 
 
 def technical_indicators(bars: DataFrame, key: str = "symbol", order: str = "trading_date",
@@ -57,7 +83,7 @@ def technical_indicators(bars: DataFrame, key: str = "symbol", order: str = "tra
     w = Window.partitionBy(key).orderBy(order)
     c, v = F.col(close), F.col(volume)
     prev = F.lag(c, 1).over(w)
-    out = (bars
+    out = (with_positions(bars, key, order)
            .withColumn("ma_5", full(F.avg, c, 5, w))
            .withColumn("ma_20", full(F.avg, c, 20, w))
            .withColumn("ma_50", full(F.avg, c, 50, w))
@@ -65,9 +91,8 @@ def technical_indicators(bars: DataFrame, key: str = "symbol", order: str = "tra
            .withColumn("_sd20", full(F.stddev_samp, c, 20, w))
            .withColumn("volume_ma", full(F.avg, v.cast("double"), 20, w))
            .withColumn("price_change", safe_div(c, prev) - 1)
-           .withColumn("price_change_5d", safe_div(c, F.lag(c, 5).over(w)) - 1)
-           .withColumn("_ema12", ema(c, 12, w))
-           .withColumn("_ema26", ema(c, 26, w)))
+           .withColumn("price_change_5d", safe_div(c, F.lag(c, 5).over(w)) - 1))
+    out = add_ema(add_ema(out, "_ema12", c, 12, key, order), "_ema26", c, 26, key, order)
     g = full(F.avg, F.greatest(F.col("_d"), F.lit(0.0)), 14, w)
     lo = full(F.avg, F.greatest(-F.col("_d"), F.lit(0.0)), 14, w)
     out = (out.withColumn("_g", g).withColumn("_l", lo)
@@ -79,9 +104,9 @@ def technical_indicators(bars: DataFrame, key: str = "symbol", order: str = "tra
            .withColumn("macd", F.col("_ema12") - F.col("_ema26"))
            .withColumn("volume_ratio", safe_div(v, F.col("volume_ma")))
            .withColumn("volatility", full(F.stddev_samp, F.col("price_change"), 20, w)))
-    out = out.withColumn("macd_signal", ema(F.col("macd"), 9, w))
+    out = add_ema(out, "macd_signal", F.col("macd"), 9, key, order)
     out = out.withColumn("macd_histogram", F.col("macd") - F.col("macd_signal"))
-    return out.drop("_d", "_sd20", "_ema12", "_ema26", "_g", "_l")
+    return out.drop("_d", "_sd20", "_ema12", "_ema26", "_g", "_l", POSITION, BLOCK, OFFSET)
 
 
 # ---- reference SQL (DuckDB): the same indicators, with the EMA as an explicit weighted sum --------------

@@ -6,6 +6,10 @@ micro-batch reads only epochs before its own (a partition filter), so when Spark
 a failure it computes the same rows from the same state. A committed epoch (``_SUCCESS`` present) is
 never written again, which makes replays idempotent without ever deleting data. Reading the current table
 is one partial aggregate (``max_by`` on the epoch) per key.
+
+Every ``compact_every`` epochs the epoch folder holds the whole current table instead of only its changes,
+and a marker under ``_bases`` records it; readers start from the newest such base, so the history a
+micro-batch reduces stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -56,15 +60,23 @@ def keyed_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> Da
 class KeyedTable:
     """Upsert target keyed by ``key`` with a fixed ``schema`` (the value columns include the key)."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType,
+                 compact_every: int = 100):
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
+        self.compact_every = compact_every
         self.stored = T.StructType(schema.fields + [T.StructField(DELETED, T.BooleanType()),
                                                     T.StructField(EPOCH, T.LongType())])
 
+    def _bases(self) -> list[int]:
+        return sorted(int(f) for f in list_subfolders(self.spark, f"{self.path}/_bases"))
+
     def _log(self, before: int | None) -> DataFrame:
         if not any(f.startswith(EPOCH + "=") for f in list_subfolders(self.spark, self.path)):
             return self.spark.createDataFrame([], self.stored)
         log = self.spark.read.schema(self.stored).parquet(self.path)
+        bases = [b for b in self._bases() if before is None or b < before]
+        if bases:
+            log = log.filter(F.col(EPOCH) >= bases[-1])
         return log if before is None else log.filter(F.col(EPOCH) < before)
 
     def current(self, before: int | None = None) -> DataFrame:
@@ -87,13 +99,24 @@ class KeyedTable:
         return newest.filter(~F.col(DELETED)).select(*self.schema.fieldNames())
 
     def write(self, epoch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
-        """Record the rows changed in ``epoch``: ``upserts`` replace, keys in ``deletes`` are removed."""
+        """Record the rows changed in ``epoch``: ``upserts`` replace, keys in ``deletes`` are removed.
+
+        On a compaction epoch the folder receives the whole table as of the end of ``epoch``.
+        """
         rows = upserts.select(*self.schema.fieldNames()).withColumn(DELETED, F.lit(False))
         if deletes is not None:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields if f.name not in self.key]
             gone = deletes.select(*self.key).distinct().select(*self.key, *nulls)
             rows = rows.unionByName(gone.select(*self.schema.fieldNames()).withColumn(DELETED, F.lit(True)))
-        return write_epoch(rows, f"{self.path}/{EPOCH}={epoch}")
+        base = self.compact_every > 0 and epoch > 0 and epoch % self.compact_every == 0
+        if base:
+            older = keyed_join(self.current(before=epoch), rows.select(*self.key), self.key, "left_anti")
+            rows = older.withColumn(DELETED, F.lit(False)).unionByName(rows.filter(~F.col(DELETED)))
+        written = write_epoch(rows, f"{self.path}/{EPOCH}={epoch}")
+        if base:
+            p, fs = _fs(self.spark, f"{self.path}/_bases/{epoch}")
+            fs.mkdirs(p)
+        return written
 
 
 class EpochLog:
