@@ -138,3 +138,25 @@ def test_market_alerts_follow_new_and_corrected_bars(spark):
         spark.createDataFrame(first + second, BARS)))))
     assert rows_of(got) == rows_of(want.select(*got.columns))
     assert {r.alert_type for r in got.filter("symbol = 'AAA'").collect()} >= {"price_change", "volume_spike"}
+
+
+def test_keyed_table_compaction_keeps_current_rows(spark):
+    from tessera.streaming.tables import KeyedTable
+    import random
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="run-keyed-", dir="/tmp") + "/t", ["k"], schema,
+                       compact_every=3)
+    rng, expect = random.Random(3), {}
+    for epoch in range(8):
+        ups = {f"k{rng.randint(0, 5)}": epoch for _ in range(3)}
+        gone = {f"k{rng.randint(0, 5)}"} - set(ups)
+        table.write(epoch, spark.createDataFrame(list(ups.items()), schema),
+                    spark.createDataFrame([(g, None) for g in gone], schema))
+        expect.update(ups)
+        for g in gone:
+            expect.pop(g, None)
+        assert {r.k: r.v for r in table.current().collect()} == expect
+    assert table._bases() == [3, 6]
+    # A replayed epoch is not written twice.
+    assert not table.write(7, spark.createDataFrame([("k9", 1)], schema))
