@@ -274,8 +274,10 @@ def scan_registrations(deps: DataFrame, as_of) -> tuple[DataFrame, DataFrame, Da
         F.array("name").alias("output_tables"), F.col("dependencies"), ts.alias("created_at"), ts.alias("updated_at"))
     edges = (deps.select(F.explode("dependencies").alias("source"), F.col("name").alias("target"))
              .distinct().withColumn("relationship_type", F.lit("transforms")))
-    model_nodes = deps.select("name", F.col("layer").alias("node_type"))
+    # A scanned model keeps its layer as node type even where another model also references it.
+    model_nodes = deps.select("name", F.col("layer").alias("node_type"), F.lit(0).alias("_rank"))
     dep_nodes = deps.select(F.explode("dependencies").alias("name")).withColumn(
-        "node_type", F.when(F.col("name").contains("."), "source").otherwise("model"))
-    nodes = model_nodes.unionByName(dep_nodes).groupBy("name").agg(F.first("node_type").alias("node_type"))
+        "node_type", F.when(F.col("name").contains("."), "source").otherwise("model")).withColumn("_rank", F.lit(1))
+    nodes = model_nodes.unionByName(dep_nodes).groupBy("name").agg(
+        F.min_by("node_type", F.struct("_rank", "node_type")).alias("node_type"))
     return transforms, nodes, edges

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tessera.operators import lineage as ln
 from tessera.session import warehouse_dir
@@ -112,9 +111,10 @@ def lineage_scan(spark: SparkSession, root: str, as_of: str = SCAN_AS_OF, wareho
         ts.alias("updated_at"))
     all_nodes = cur_nodes.unionByName(missing)
     edges_log = read_source(spark, root, "lineage_edges")
+    # Every scanned edge is written after all landed writes; pairs are distinct, so one sequence suffices.
     top_seq = edges_log.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("_top"))
     scanned = (new_e.withColumn("_one", F.lit(1)).join(top_seq.withColumn("_one", F.lit(1)), "_one")
-               .select((F.col("_top") + F.dense_rank().over(Window.orderBy("source", "target"))).alias("seq"), "source", "target", "relationship_type",
+               .select((F.col("_top") + 1).alias("seq"), "source", "target", "relationship_type",
                        F.lit(None).cast("string").alias("transformation_logic"), ts.alias("created_at")))
     all_edges = ln.upsert_edges(edges_log.unionByName(scanned), all_nodes)
     t_log = read_source(spark, root, "lineage_transforms")
