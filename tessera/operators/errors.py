@@ -70,8 +70,20 @@ def normalise(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         F.col("context.operation").alias("operation"), "resolution", "resolved_at", "assigned_to", "ingested_at")
 
 
+def needed_columns(events: DataFrame, extra: tuple[str | Column, ...] = ()) -> DataFrame:
+    """Only the raw columns the error table needs (plus ``extra``), with context cut to its two used fields.
+
+    The latest-write aggregate packs every column into one struct, which Catalyst cannot prune through,
+    so the projection comes first; the scan then skips traces, payloads and the unused context leaves.
+    """
+    plain = ["error_id", "logged_at", "severity", "category", "error_type", "message", "resolution",
+             "resolved_at", "assigned_to", "ingested_at"]
+    context = F.struct(F.col("context.component").alias("component"), F.col("context.operation").alias("operation"))
+    return events.select(*extra, *plain, context.alias("context"))
+
+
 def error_records(events: DataFrame) -> DataFrame:
-    return normalise(latest_writes(events))
+    return normalise(latest_writes(needed_columns(events)))
 
 
 def with_pattern(records: DataFrame) -> DataFrame:
