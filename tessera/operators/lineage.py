@@ -68,21 +68,36 @@ def reachable(edges: DataFrame, starts: DataFrame, max_hops: int | None = None)
 
     Breadth-first: hops is the shortest path length. The start itself is not reported, even on a cycle.
     """
-    e = edges.select("source", "target").distinct()
+    e = cut_lineage(edges.select("source", "target").distinct())
     frontier = cut_lineage(starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops")).distinct())
-    visited = frontier
+    # Visited pairs are kept as the checkpointed frontiers of past hops and merged into one checkpoint
+    # every few hops, so each hop writes only its own frontier.
+    visited = [frontier]
     hop = 0
     while max_hops is None or hop < max_hops:
         hop += 1
+        seen = _union(visited).select("start", "node")
         step = (frontier.join(e, frontier["node"] == e["source"])
                 .select("start", F.col("target").alias("node"), F.lit(hop).alias("hops")).distinct()
-                .join(visited.select("start", "node"), ["start", "node"], "left_anti"))
+                .join(seen, ["start", "node"], "left_anti"))
         step = cut_lineage(step)
         if step.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(step))
+        visited.append(step)
+        if len(visited) >= VISITED_MERGE:
+            visited = [cut_lineage(_union(visited))]
         frontier = step
-    return visited.filter(F.col("hops") > 0)
+    return _union(visited).filter(F.col("hops") > 0)
+
+
+VISITED_MERGE = 8
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
