@@ -39,6 +39,8 @@ PATTERN_SCHEMA = _schema(("pattern", S), ("category", S), ("error_type", S), ("c
 HEAD_ENTRY = T.StructType([T.StructField("logged_at", TS), T.StructField("error_id", S),
                            T.StructField("severity", S)])
 HEAD_SCHEMA = T.StructType([T.StructField("pattern", S), T.StructField("head", T.ArrayType(HEAD_ENTRY))])
+# The pattern table keeps, next to the counters, the pattern's first records (its notification head).
+PATTERN_STATE_SCHEMA = T.StructType(PATTERN_SCHEMA.fields + [T.StructField("head", T.ArrayType(HEAD_ENTRY))])
 NOTIFIED_SCHEMA = _schema(("error_id", S), ("pattern", S), ("severity", S), ("reason", S))
 RATE_SCHEMA = _schema(("window_start", TS), ("severity", S), ("count", L), ("breach", B))
 
@@ -129,8 +131,7 @@ def first_k(entries: DataFrame, k: int) -> DataFrame:
 
 def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT):
     records = record_table(spark, out)
-    patterns = KeyedTable(spark, f"{out}/error_patterns", ["pattern"], PATTERN_SCHEMA)
-    heads = KeyedTable(spark, f"{out}/error_pattern_heads", ["pattern"], HEAD_SCHEMA)
+    patterns = KeyedTable(spark, f"{out}/error_patterns", ["pattern"], PATTERN_STATE_SCHEMA)
     notified = KeyedTable(spark, f"{out}/errors_notified", ["error_id"], NOTIFIED_SCHEMA)
     emitted = EpochLog(spark, f"{out}/error_notifications", NOTIFIED_SCHEMA)
 
@@ -151,7 +152,9 @@ def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT)
             redo_heads = first_k(now_records, repeat)
 
         grow = added.join(redo, "pattern", "left_anti")
-        old_stats = patterns.rows_for(grow, epoch, on=["pattern"])
+        old_state = patterns.rows_for(touched, epoch).persist(StorageLevel.MEMORY_AND_DISK)
+        old_stats = old_state.join(redo, "pattern", "left_anti").drop("head")
+        old_heads = old_state.select("pattern", "head")
         grow_stats = grow.groupBy("pattern").agg(
             F.min("category").alias("category"), F.min("error_type").alias("error_type"),
             F.count(F.lit(1)).alias("count"), F.min("logged_at").alias("first_seen"),
@@ -163,15 +166,14 @@ def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT)
             (F.coalesce(F.col("o.count"), F.lit(0)) + F.col("g.count")).alias("count"),
             F.least("o.first_seen", "g.first_seen").alias("first_seen"),
             F.greatest("o.last_seen", "g.last_seen").alias("last_seen"))
-        old_heads = heads.rows_for(touched, epoch).persist(StorageLevel.MEMORY_AND_DISK)
         grow_entries = grow.select("pattern", "logged_at", "error_id", "severity").unionByName(
             old_heads.join(redo, "pattern", "left_anti").select("pattern", F.explode("head").alias("h"))
             .select("pattern", "h.*"))
         new_heads = redo_heads.unionByName(first_k(grow_entries, repeat)).persist(StorageLevel.MEMORY_AND_DISK)
         first_severity = new_heads.select("pattern", F.col("head")[0]["severity"].alias("severity"))
-        stats = redo_stats.drop("severity").unionByName(merged_stats).join(first_severity, "pattern")
+        stats = (redo_stats.drop("severity").unionByName(merged_stats).join(first_severity, "pattern")
+                 .join(new_heads, "pattern"))
         patterns.write(epoch, stats, deletes=touched.join(stats, "pattern", "left_anti"))
-        heads.write(epoch, new_heads, deletes=touched.join(new_heads, "pattern", "left_anti"))
 
         # Records whose notification may have changed: the changed ones and every head member, old or new.
         in_head = new_heads.select("pattern", F.explode("head").alias("h")).select(
@@ -191,7 +193,7 @@ def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT)
         notified.write(epoch, now_notified, deletes=dropped)
         emitted.append(epoch, keyed_join(now_notified, emitted.read(before=epoch).select("error_id"), ["error_id"],
                                          "left_anti"))
-        for df in (prev, changed, removed, added, touched, old_heads, new_heads, judged):
+        for df in (prev, changed, removed, added, touched, old_state, new_heads, judged):
             df.unpersist()
 
     return handle, patterns, notified
@@ -202,7 +204,7 @@ def stream_error_patterns(spark: SparkSession, landing: str, out: str, files_per
     handle, patterns, _ = pattern_batch(spark, out)
     run_available(event_stream(spark, landing, files_per_trigger), f"{out}/_checkpoints/stream_error_patterns",
                   handle)
-    return patterns.current()
+    return patterns.current().select(*PATTERN_SCHEMA.fieldNames())
 
 
 def notified_errors(spark: SparkSession, out: str) -> DataFrame:
