@@ -48,6 +48,11 @@ def select_bars(spark: SparkSession, root: str, period: str = "1mo", as_of: str
     return bm.select_bars(bars(spark, root), watchlist(spark, root), period, as_of)
 
 
+def bar_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly and quarterly bars rolled up from the deduplicated daily bars."""
+    return bm.bar_rollups(bars(spark, root))
+
+
 def stg_bars(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF) -> DataFrame:
     return bm.stg_bars(bars(spark, root), as_of)
 
