@@ -13,7 +13,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def _stamp() -> str:
@@ -62,6 +61,6 @@ def read_log(spark: SparkSession, root: str, name: str, key: list[str] | None =
         return None
     df = spark.read.parquet(f"{root}/{name}")
     if key:
-        w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
-        df = df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        rest = [c for c in df.columns if c not in key]
+        df = df.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch").alias("_r")).select(*key, "_r.*")
     return df
