@@ -31,6 +31,11 @@ def upsert_nodes(nodes_log: DataFrame) -> DataFrame:
     return cur.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>"))).select(*NODE_COLUMNS)
 
 
+def current_node_types(nodes_log: DataFrame) -> DataFrame:
+    """Name and type of every current node (the same winners as ``upsert_nodes``, two columns only)."""
+    return _latest(nodes_log.select("seq", "name", "node_type"), ["name"]).select("name", "node_type")
+
+
 def known_endpoints(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     names = nodes.select(F.col("name").alias("_n"))
     return (edges.join(names, F.col("source") == F.col("_n"), "left_semi")

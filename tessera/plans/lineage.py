@@ -21,7 +21,8 @@ def nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    n = nodes(spark, root)
+    """Current nodes (name and type only, so the scan skips descriptions and column lists) and edges."""
+    n = ln.current_node_types(read_source(spark, root, "lineage_nodes"))
     return n, ln.upsert_edges(read_source(spark, root, "lineage_edges"), n)
 
 
