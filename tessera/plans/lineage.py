@@ -75,7 +75,9 @@ def impact_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def graph_summary(spark: SparkSession, root: str) -> DataFrame:
     n, e = graph(spark, root)
-    return ln.graph_summary(n, e, transforms(spark, root))
+    kinds = ln.current_transformations(read_source(spark, root, "lineage_transforms")
+                                       .select("seq", "name", "transformation_type"))
+    return ln.graph_summary(n, e, kinds)
 
 
 def connected_components(spark: SparkSession, root: str) -> DataFrame:
