@@ -70,7 +70,9 @@ def full_lineage(spark: SparkSession, root: str) -> DataFrame:
 def impact_analysis(spark: SparkSession, root: str) -> DataFrame:
     """What a change to each source node affects."""
     n, e = graph(spark, root)
-    return ln.impact_analysis(e, n, transforms(spark, root), _typed(n, "source"))
+    readers = ln.current_transformations(read_source(spark, root, "lineage_transforms")
+                                         .select("seq", "name", "input_tables"))
+    return ln.impact_analysis(e, n, readers, _typed(n, "source"))
 
 
 def graph_summary(spark: SparkSession, root: str) -> DataFrame:
