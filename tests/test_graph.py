@@ -97,3 +97,19 @@ def test_cycles_on_a_made_up_graph(spark):
     e = spark.createDataFrame(pairs, "source string, target string")
     got = {tuple(r.nodes) for r in ln.find_cycles(e).collect()}
     assert got == {("a", "b", "c"), ("c", "d"), ("e",)}
+
+
+def test_impact_matches_reach_and_direct_readers(spark, graph):
+    n, e, names, pairs = graph
+    starts = spark.createDataFrame([(x,) for x in names], "start string")
+    readers = spark.createDataFrame([("t1", [names[0]]), ("t2", [names[0], names[-1]]), ("t3", [])],
+                                    "name string, input_tables array<string>")
+    got = {r.start: r for r in ln.impact_analysis(e, n, readers, starts).collect()}
+    assert set(got) == set(names)
+    for x in names:
+        affected = sorted(brute_reach(pairs, x))
+        assert list(got[x].affected) == affected
+        direct = sorted(t for t, ins in (("t1", [names[0]]), ("t2", [names[0], names[-1]])) if x in ins)
+        assert list(got[x].affected_transformations) == direct
+        level = "high" if len(affected) > 5 else "medium" if len(affected) > 2 else "low"
+        assert got[x].impact_level == level
