@@ -7,12 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, language_id, quality_rules, token_store
+from tessera.llm import byte_pairs, decontamination, language_id, near_duplicates, quality_rules, sharding, token_store, url_filter
 from tessera.llm.tables import read_table
 from tessera.session import run_folder
 
 HOLD_OUT = F.crc32(F.col("doc_id").cast("string"))
 
+#: Verdicts of the URL rules.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+#: A host with one of these words between dots or hyphens goes on the block list.
+BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
+
+SHARDS = 16
+
 
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -50,3 +63,29 @@ def document_token_store(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "document_token_store")
     token_store.write_tokens(read_table(spark, root, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL. The block list has all hosts of the pages whose name holds a blocked word."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    hosts = pages.select(url_filter.split_url(F.col("url"))[0].alias("host")).distinct()
+    blocked = hosts.filter(F.col("host").rlike(rf"(^|[.-])({'|'.join(BLOCKED_WORDS)})([.-]|$)"))
+    return url_filter.judge_urls(pages, "url", URL_RULES, blocked).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, with shards of near equal size in bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select("doc_id", F.octet_length(text).alias("bytes"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, "doc_id", F.col("bytes") + 1, SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a copy of a benchmark item, edited copies included."""
+    return decontamination.find_copies(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Class and number of links of every document among texts that share most of their five-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"))

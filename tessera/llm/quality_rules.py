@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import add_result
-from tessera.llm.words import Words, over_slices, split_words, text_bytes, windows, word_hashes
+from tessera.llm.words import WHITE_SPACE, Words, over_slices, split_words, text_bytes, windows, word_hashes
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -39,7 +39,6 @@ def _bytes_in(members: bytes) -> np.ndarray:
 _SYMBOL = _bytes_in(SYMBOLS)
 _UPPER = _bytes_in(bytes(range(ord("A"), ord("Z") + 1)))
 _LETTER = _UPPER | _bytes_in(bytes(range(ord("a"), ord("z") + 1))) | (np.arange(256) >= 0x80)
-_GAP = _bytes_in(b" \t\n\v\f\r")
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 
 
@@ -57,14 +56,14 @@ def many_symbols(texts: pa.Array) -> np.ndarray:
 def odd_word_length(texts: pa.Array) -> np.ndarray:
     """A mean word length below 3 or above 12 characters."""
     words = split_words(texts)
-    chars = _per_text(~_GAP[words.data] & ~_CONTINUATION[words.data], words.offsets)
+    chars = _per_text(~WHITE_SPACE[words.data] & ~_CONTINUATION[words.data], words.offsets)
     return (chars < 3 * words.counts) | (chars > 12 * words.counts)
 
 
 def few_letters(texts: pa.Array) -> np.ndarray:
     """Letters make up less than 70 percent of the bytes that are no white space."""
     data, offsets = text_bytes(texts)
-    return 10 * _per_text(_LETTER[data], offsets) < 7 * _per_text(~_GAP[data], offsets)
+    return 10 * _per_text(_LETTER[data], offsets) < 7 * _per_text(~WHITE_SPACE[data], offsets)
 
 
 def mostly_capitals(texts: pa.Array) -> np.ndarray:
@@ -120,7 +119,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     words = split_words(texts)
     return {
         "n_words": words.counts,
-        "word_chars": _per_text(~_GAP[words.data] & ~_CONTINUATION[words.data], words.offsets),
+        "word_chars": _per_text(~WHITE_SPACE[words.data] & ~_CONTINUATION[words.data], words.offsets),
         "n_symbols": _per_text(_SYMBOL[words.data], words.offsets),
         "n_dup_lines": _line_counts(texts)[0],
         "n_repeat_words": repeated_words(words),

@@ -16,8 +16,9 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 LONG_WORD = 64
 
-_GAP = np.zeros(256, bool)
-_GAP[[0x20, *range(0x09, 0x0E)]] = True
+#: Byte values that separate words.
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MIX = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,9 +72,10 @@ def over_slices(texts: pa.Array, build: Callable[[pa.Array], pa.Array], limit: i
     return pa.concat_arrays([build(x) for x in slices(texts, limit)] or [build(texts)])
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, gap: np.ndarray = WHITE_SPACE) -> Words:
+    """Words of every text; ``gap`` flags the byte values that stand between words."""
     data, offsets = text_bytes(texts)
-    inside = ~_GAP[data]
+    inside = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
