@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, language_id, near_duplicates, quality_rules, sharding, token_store, url_filter
+from tessera.llm import byte_pairs, decontamination, katz_model, language_id, near_duplicates, quality_rules, sharding, token_store, url_filter
 from tessera.llm.tables import read_table
 from tessera.session import run_folder
 
@@ -89,3 +89,8 @@ def benchmark_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of links of every document among texts that share most of their five-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document by a back-off model of the documents that aren't held out."""
+    return katz_model.score_texts(read_table(spark, root, "documents"), HOLD_OUT % 5 == 1)
