@@ -11,6 +11,7 @@ import base64
 import re
 from collections.abc import Callable
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,12 @@ OVERLAP_CHARS = 1_000
 _SPAN = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
 #: Characters that only some engines take for white space.
 _RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -‍    ⁠　﻿]")
-_HELD_SPANS = 400_000
+_MARKS = ".,;:!?"
+_HELD_SPANS = 600_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 class SpanCodes(dict):
@@ -43,7 +49,10 @@ class SpanCodes(dict):
     def __missing__(self, span: str) -> bytes:
         if len(self) >= _HELD_SPANS:
             self.clear()
-        codes = np.array(self.encode(span), "<u4").tobytes()
+        if span[-1] in _MARKS and len(span) > 1 and span[-2].isalpha() and span[-2] < "\u0250":
+            codes = self[span[:-1]] + self[span[-1]]  # letters and marks never share a pre-token
+        else:
+            codes = _packed(self.encode(span))
         if len(span) < 40:
             self[span] = codes
         return codes
@@ -51,7 +60,7 @@ class SpanCodes(dict):
     def of_text(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers, equal to encoding it in one go."""
         if _RARE_BLANK.search(text):
-            return np.array(self.encode(text), "<u4").tobytes()
+            return _packed(self.encode(text))
         return b"".join(map(self.__getitem__, _SPAN.findall(text)))
 
 

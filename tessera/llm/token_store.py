@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tessera.llm.byte_pairs import SpanCodes
 
@@ -82,7 +83,21 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
 def _span_codes(tokenizer: str) -> SpanCodes:
     loaded = Tokenizer.from_file(tokenizer)
     loaded.encode_special_tokens = True
-    return SpanCodes(lambda text: loaded.encode(text, add_special_tokens=False).ids)
+    model, letters = loaded.model, _byte_letters()
+
+    def encode(text: str) -> list[int]:
+        word = text[1:] if text[:1] == " " else text
+        if word.isalpha() and max(word) < "\u0250":  # a single pre-token, which needs no splitting
+            return [t.id for t in model.tokenize(text.translate(letters))]
+        return loaded.encode(text, add_special_tokens=False).ids
+
+    return SpanCodes(encode)
+
+
+def _byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes the blank and the Latin letters."""
+    spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+    return {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x250) if chr(c) == " " or chr(c).isalpha()}
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> str:
