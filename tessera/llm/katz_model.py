@@ -25,7 +25,7 @@ from tessera.llm.words import mix, slices, split_words, word_hashes
 #: Counts up to this one are discounted by Good-Turing estimates; larger ones lose a constant.
 LAST_ESTIMATE = 5
 #: Texts that are packed together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 1 << 15
 #: Words that make up more than this part of a partition's share are spread over several partitions.
 SPREAD_SHARE = 0.5
@@ -354,10 +354,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("key"), ~F.coalesce(held_out, F.lit(False)).alias("train"), F.col(text).alias("text"))
     spread = Spread(partitions, _frequent(rows))
-    packed = rows.mapInArrow(_pack(spread), PACKED).repartition(partitions, "bucket")
+    packed = rows.mapInArrow(_pack(spread), PACKED).repartitionById(partitions, "bucket")
     totals = F.broadcast(_totals(packed.sortWithinPartitions("bucket"), spread))
     scored = packed.crossJoin(totals).sortWithinPartitions("bucket").mapInArrow(_score_words(spread), PACKED)
-    weighted = scored.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_back_off, PACKED)
+    weighted = scored.repartitionById(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(_back_off, PACKED)
     kind = dict(docs.dtypes)[key]
     return weighted.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(
         _finish(key), f"`{key}` {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
