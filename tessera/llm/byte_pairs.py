@@ -101,14 +101,14 @@ def boundaries(text: str) -> list[int]:
 
 
 def cut_long_texts(long: DataFrame, text: str, chunk: int, overlap: int) -> DataFrame:
-    """Pieces of each text in ``long``: its ``_row``, the piece's number ``_no`` and ``_piece``.
+    """Pieces of each text in ``long``: its ``_row``, the piece's number ``_no``, ``_piece`` and, in one, ``_doc``.
 
     Where two neighbours share no boundary in their overlap (one run of letters fills it, say), what follows is
     not known to be in step with the text before, so the rest of the text stays one piece.
     """
     starts = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / chunk).cast("int"))
-    chunks = long.select("_row", F.col(text).alias("_text"), F.explode(starts).alias("_no")).select(
-        "_row", "_no", F.expr(f"substring(_text, _no * {chunk} + 1, {chunk + overlap})").alias("_chunk")
+    chunks = long.select("_row", "_doc", F.col(text).alias("_text"), F.explode(starts).alias("_no")).select(
+        "_row", "_no", F.when(F.col("_no") == 0, F.col("_doc")).alias("_doc"), F.expr(f"substring(_text, _no * {chunk} + 1, {chunk + overlap})").alias("_chunk")
     )
 
     @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
@@ -126,11 +126,11 @@ def cut_long_texts(long: DataFrame, text: str, chunk: int, overlap: int) -> Data
     cut = seams.withColumn("_to", F.coalesce(F.lead(F.coalesce("_seam", F.lit(0))).over(order) + chunk, F.length("_chunk")))
     begin = F.coalesce("_seam", F.lit(0))
     part = cut.select(
-        "_row", "_no", F.count("_seam").over(order).alias("_group"),
+        "_row", "_no", "_doc", F.count("_seam").over(order).alias("_group"),
         F.col("_chunk").substr(begin + 1, F.col("_to") - begin).alias("_part"),
     )
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_no", "_part"))), lambda x: x["_part"]), "")
-    return part.groupBy("_row", F.col("_group").alias("_no")).agg(joined.alias("_piece"))
+    return part.groupBy("_row", F.col("_group").alias("_no")).agg(joined.alias("_piece"), F.first("_doc", True).alias("_doc"))
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
@@ -148,11 +148,12 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", chunk: int = C
     docs = docs.select(*[c for c in docs.columns if c != "tokens"])
     is_long = F.coalesce(F.length(text) > chunk + overlap, F.lit(False))
     short = docs.filter(~is_long).withColumn("tokens", encode(text))
-    long = docs.filter(is_long).withColumn("_row", F.monotonically_increasing_id())
+    long = docs.filter(is_long).select(F.monotonically_increasing_id().alias("_row"), text, F.struct("*").alias("_doc"))
     pieces = cut_long_texts(long, text, chunk, overlap).repartition("_row", "_no").withColumn("_ids", encode("_piece"))
     in_order = F.array_sort(F.collect_list(F.struct("_no", F.hex("_ids").alias("ids"))))
-    ids = pieces.groupBy("_row").agg(F.unhex(F.array_join(F.transform(in_order, lambda x: x["ids"]), "")).alias("tokens"))
-    return short.unionByName(long.join(ids, "_row").drop("_row"))
+    ids = F.unhex(F.array_join(F.transform(in_order, lambda x: x["ids"]), "")).alias("tokens")
+    whole = pieces.groupBy("_row").agg(ids, F.first("_doc", True).alias("_doc")).select("_doc.*", "tokens")
+    return short.unionByName(whole)
 
 
 def decode_tokens(tokens: DataFrame, ranks: str, column: str = "tokens") -> DataFrame:

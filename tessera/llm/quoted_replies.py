@@ -74,7 +74,8 @@ def build_conversations(messages: DataFrame, key: str = "message_id", role: str
         F.min(F.struct(F.coalesce(role, F.lit("user")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))).alias("m"))
     parsed = cut_lineage(rows.select("message_id", "m.role", passages(F.col("m.text")).alias("parts")))
     links = cut_lineage(reply_links(parsed))
-    own = F.trim(F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n"))
+    own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["text"]), "\n")
+    own = F.regexp_replace(own, r"^\s+|\s+$", "")
     placed = parsed.select("message_id", "role", own.alias("text")).join(links, "message_id", "left").join(reply_depths(links), "message_id", "left")
     return placed.select(
         F.coalesce("root_id", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("turn"),
