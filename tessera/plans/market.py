@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,30 +206,40 @@ def archive_aged_snapshots(spark: SparkSession, root: str, as_of: str = MARKET_A
                            warehouse: str | None = None) -> DataFrame:
     """Split raw bar rows into hot and cold by fetch age; cold rows go gzip-compressed to the archive.
 
-    The archive is keyed by the cut-off time, so a rerun with the same ``as_of`` finds its batch already
-    written and does not archive a row twice.
+    Each run adds the cold rows that the archive does not hold yet, counting repeated rows, so no row is
+    archived twice and one that an interrupted run left out is added by the next.
     """
     raw = raw_bars(spark, root)
     cutoff = F.lit(str(as_of)).cast("timestamp_ntz") - F.expr(f"make_dt_interval({int(days)})")
     cold = F.col("data_fetched_at") < cutoff
     out = warehouse or warehouse_dir(spark)
-    stamp = str(as_of).replace(" ", "T").replace(":", "")
-    target = f"{out}/bars_archive/cutoff={stamp}"
-    if not store.list_subfolders(spark, f"{out}/bars_archive") or f"cutoff={stamp}" not in \
-            store.list_subfolders(spark, f"{out}/bars_archive"):
-        files.write_gzip_parquet(raw.filter(cold), target)
+    fresh = raw.filter(cold)
+    batches = [f"{out}/bars_archive/{b}" for b in store.list_subfolders(spark, f"{out}/bars_archive")]
+    if batches:
+        fresh = fresh.exceptAll(spark.read.schema(raw.schema).parquet(*batches))
+    store.append(fresh, out, "bars_archive", compression="gzip")
     tiers = spark.createDataFrame([("hot",), ("cold",)], "tier string")
     counts = raw.groupBy(F.when(F.coalesce(cold, F.lit(False)), "cold").otherwise("hot").alias("tier")).agg(
         F.count(F.lit(1)).alias("rows"))
     return tiers.join(counts, "tier", "left").select("tier", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
+ALERT_OUTBOX = "alert_outbox_monitor"
+
+
+def market_alert_outbox(spark: SparkSession, warehouse: str | None = None) -> DataFrame | None:
+    """Alerts of every monitor run, each as its latest rerun left them; None before the first run."""
+    out = f"{warehouse or warehouse_dir(spark)}/{ALERT_OUTBOX}"
+    runs = [store.read_latest(spark, out, run) for run in store.list_subfolders(spark, out)]
+    return reduce(DataFrame.unionByName, runs) if runs else None
+
+
 def market_monitor_run(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF, period: str = "1mo",
                        warehouse: str | None = None) -> DataFrame:
     """Scheduled monitor: recent bars -> indicators and alerts -> snapshots, manifests, reports, outbox.
 
     Outputs are keyed by the run time, so a rerun with the same ``as_of`` writes a newer version of the
-    same outputs (readers take the newest) and its outbox rows carry the same alert ids.
+    same outputs (readers take the newest), and alerts that are no longer raised leave the outbox.
     """
     as_of_date = str(as_of)[:10]
     recent = bm.select_bars(bars(spark, root), None, period, as_of_date).filter(F.col("close_price").isNotNull())
@@ -241,8 +253,8 @@ def market_monitor_run(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF
     latest = mon.latest_metrics(ind)
     anomalies = mon.market_anomalies(latest)
     store.publish(mon.portfolio_summary(latest, anomalies), out, "portfolio_summary", fmt="json")
-    store.append(mon.market_alert_records(anomalies, as_of), warehouse or warehouse_dir(spark),
-                 "alert_outbox_market")
+    store.publish(mon.market_alert_records(anomalies, as_of), f"{warehouse or warehouse_dir(spark)}/{ALERT_OUTBOX}",
+                  f"run={str(as_of).replace(' ', 'T').replace(':', '')}")
     alert_counts = anomalies.groupBy("symbol").agg(F.count(F.lit(1)).alias("alert_count"))
     status = (ind.groupBy("symbol").agg(F.count(F.lit(1)).alias("records_count"),
                                         F.min("trading_date").alias("first_date"),
