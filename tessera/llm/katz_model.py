@@ -11,6 +11,7 @@ context goes on to the context's partition, and the sums return to the texts.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -272,25 +273,32 @@ def _score_words(spread: Spread):
         bucket = ((mix(contexts) % np.uint64(spread.partitions)).astype(np.int64)[copy] + turn) % spread.partitions
         yield _batch(_by_bucket(bucket, WEIGHTS, 0, contexts[copy], left[copy].astype("f4"), share[copy].astype("f4")))
 
-        start = 0
+        start, unseen = 0, []
         for r in rows:
             size = np.frombuffer(r["d"], "u4")
             pair = np.repeat(place[start : start + len(size)], size)
             own = np.repeat(context[start : start + len(size)], size)
             start += len(size)
             text, times = np.frombuffer(r["e"], "u2"), np.frombuffer(r["f"], "u4")
-            texts = np.unique(text)
-            sums = [np.bincount(text, times * x[pair])[texts] for x in (value, base, total > 0)]
-            out = [(r["block"] % spread.partitions, SUMS, r["block"], texts.tobytes(), sums[0].astype("f4").tobytes(), sums[1].tobytes(), sums[2].astype("u4").tobytes())]
+            parts = [(text, times * value[pair], times * base[pair], times * (total > 0)[pair])]
+            yield _batch([_text_sums(r["block"] % spread.partitions, r["block"], parts)])
             new = np.flatnonzero(~seen[pair])
-            if len(new):
-                goes = spread.bucket(own[new], np.full(len(new), r["block"], np.uint64) + text[new])
-                out += _by_bucket(goes, UNSEEN, r["block"], own[new], text[new], times[new])
-            yield _batch(out)
+            unseen.append((own[new], np.full(len(new), r["block"]), text[new], times[new]))
+        own, block, text, times = (np.concatenate(x) for x in zip(*unseen))
+        goes = spread.bucket(own, (block + text).astype(np.uint64))
+        yield _batch(_by_bucket(goes, UNSEEN, 0, own, block, text, times))
 
     return run
 
 
+def _text_sums(bucket: int, block: int, parts: list[tuple[np.ndarray, ...]]) -> tuple:
+    """One row of a block's sums by text: score, base score and known tokens."""
+    text, *values = (np.concatenate(x) for x in zip(*parts))
+    texts = np.unique(text)
+    sums = [np.bincount(text, x)[texts].astype(kind).tobytes() for x, kind in zip(values, ("f4", "f8", "u4"))]
+    return bucket, SUMS, block, texts.astype("u2").tobytes(), *sums
+
+
 def _by_bucket(bucket: np.ndarray, kind: int, block: int, *arrays: np.ndarray) -> list[tuple]:
     order = np.argsort(bucket, kind="stable")
     parts = np.split(order, _starts(bucket[order])[1:]) if len(order) else []
@@ -298,25 +306,26 @@ def _by_bucket(bucket: np.ndarray, kind: int, block: int, *arrays: np.ndarray) -
 
 
 def _back_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every unseen bigram its context's back-off weight; pass on all other sums."""
+    """Give every unseen bigram its context's back-off weight, and add up the sums that meet here."""
     for bucket, rows in _grouped(batches):
-        weights = [r for r in rows if r["kind"] == WEIGHTS]
-        contexts, at = np.unique(_column(weights, "a", "u8"), return_inverse=True)
-        left, share = (np.bincount(at, _column(weights, name, "f4"), len(contexts)) for name in "bc")
+        kinds = {kind: [r for r in rows if r["kind"] == kind] for kind in (TEXTS, WEIGHTS, UNSEEN, SUMS)}
+        contexts, at = np.unique(_column(kinds[WEIGHTS], "a", "u8"), return_inverse=True)
+        left, share = (np.bincount(at, _column(kinds[WEIGHTS], name, "f4"), len(contexts)) for name in "bc")
         weight = np.log10(left / np.maximum(1 - share, 1e-12))
-        for r in rows:
-            if r["kind"] == UNSEEN:
-                context, text, times = np.frombuffer(r["a"], "u8"), np.frombuffer(r["b"], "u2"), np.frombuffer(r["c"], "u4")
-                value = np.zeros(len(context))
-                if len(contexts):
-                    at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-                    value = np.where(contexts[at] == context, weight[at], 0)
-                texts = np.unique(text)
-                sums = np.bincount(text, times * value)[texts].astype("f4")
-                none = np.zeros(len(texts))
-                yield _batch([(bucket, SUMS, r["block"], texts.tobytes(), sums.tobytes(), none.tobytes(), none.astype("u4").tobytes())])
-            elif r["kind"] in (TEXTS, SUMS):
-                yield _batch([tuple(r[name] for name in _NAMES)])
+        context, block, text, times = (_column(kinds[UNSEEN], name, kind) for name, kind in zip("abcd", ("u8", "i8", "u2", "u4")))
+        value = np.zeros(len(context))
+        if len(contexts):
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            value = np.where(contexts[at] == context, times * weight[at], 0)
+
+        sums = defaultdict(list)
+        for r in kinds[SUMS]:
+            sums[r["block"]].append(tuple(np.frombuffer(r[name], kind) for name, kind in zip("abcd", ("u2", "f4", "f8", "u4"))))
+        order = np.argsort(block, kind="stable")
+        for part in np.split(order, _starts(block[order])[1:]) if len(order) else ():
+            none = np.zeros(len(part))
+            sums[int(block[part[0]])].append((text[part], value[part], none, none))
+        yield _batch([tuple(r[name] for name in _NAMES) for r in kinds[TEXTS]] + [_text_sums(bucket, b, parts) for b, parts in sums.items()])
 
 
 def _finish(key: str):
