@@ -51,14 +51,20 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 
 def reply_depths(links: DataFrame) -> DataFrame:
-    """``message_id``, ``root_id`` and ``depth`` of all replies, by doubling the reach of every link each round."""
+    """``message_id``, ``root_id`` and ``depth`` of all replies.
+
+    Each round doubles the reach of every link, and messages that have met their conversation's first one drop out.
+    """
     reach = cut_lineage(links.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth")))
+    open_, done = reach, reach.limit(0)
     while True:
         further = reach.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("_up"), F.col("depth").alias("_more"))
-        joined = cut_lineage(reach.join(further, "root_id", "left"))
-        reach = joined.select("message_id", F.coalesce("_up", "root_id").alias("root_id"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"))
-        if joined.filter("_up is not null").isEmpty():
-            return reach
+        joined = cut_lineage(open_.join(further, "root_id", "left"))
+        done = done.unionByName(joined.filter("_up is null").select("message_id", "root_id", "depth"))
+        open_ = joined.filter("_up is not null").select("message_id", F.col("_up").alias("root_id"), (F.col("depth") + F.col("_more")).alias("depth"))
+        if open_.isEmpty():
+            return done
+        reach = done.unionByName(open_)
 
 
 def build_conversations(messages: DataFrame, key: str = "message_id", role: str = "role", text: str = "text") -> DataFrame:
