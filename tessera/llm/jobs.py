@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import byte_pairs, decontamination, katz_model, language_id, near_duplicates, quality_rules, sharding, token_store, url_filter
 from tessera.llm.tables import read_table
 from tessera.session import run_folder
 
-HOLD_OUT = F.crc32(F.col("doc_id").cast("string"))
 
 #: Verdicts of the URL rules.
 URL_RULES = {
@@ -27,6 +26,11 @@ BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
 SHARDS = 16
 
 
+def fold(folds: int) -> Column:
+    """Number of the fold, by a hash of its id, that a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -41,7 +45,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_language(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, by profiles learnt from the labelled documents that aren't held out."""
     docs = read_table(spark, root, "documents")
-    held_out = F.coalesce(HOLD_OUT % 4 == 2, F.lit(False))
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
     profiles = language_id.learn_profiles(docs.filter(~held_out))
     found = language_id.identify_language(docs.select("doc_id", "text"), profiles)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -93,4 +97,4 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document by a back-off model of the documents that aren't held out."""
-    return katz_model.score_texts(read_table(spark, root, "documents"), HOLD_OUT % 5 == 1)
+    return katz_model.score_texts(read_table(spark, root, "documents"), fold(5) == 1)
