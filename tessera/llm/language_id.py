@@ -6,8 +6,11 @@ own most frequent n-grams least out of place.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,9 @@ UNDETERMINED = "und"
 
 #: Distinct n-grams that a task holds before it passes their counts on.
 HELD_GRAMS = 1 << 20
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
+#: Up to about 2**17 characters of a text, to the end of a word.
+_PIECE = re.compile(r"\S.{0,131072}\S*", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -34,33 +39,44 @@ class Profiles:
     places: np.ndarray
 
 
-def character_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all n-grams of one to three characters, and the bounds of each text's codes.
+@cache
+def _letters() -> np.ndarray:
+    """Flags the code points that are letters."""
+    return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
-    Texts are lower-cased and every run of other characters than letters counts as one blank. An n-gram may begin
-    or end with a blank, which marks where words begin and end; blanks alone are no n-gram.
+
+def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a text's distinct n-grams of one to three characters in ascending order, and how often each occurs.
+
+    The text is lower-cased and every run of other characters than letters counts as one blank. An n-gram may begin
+    or end with a blank, which marks where words begin and end, but has none inside. So a long text can be counted
+    in pieces that end between words.
     """
-    lowered = [f" {x.lower()} " for x in texts]
-    chars = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32).astype(np.int64)
-    known, place = np.unique(chars, return_inverse=True)
-    letter = np.fromiter((chr(c).isalpha() for c in known), bool, len(known))
-    chars = np.where(letter[place], chars, 0)
-    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, lowered), np.int64, len(texts)))
-    keep = (chars != 0) | np.concatenate([[True], chars[:-1] != 0])
-    chars, text = chars[keep], text[keep]
-    one, two, three = chars, np.zeros_like(chars), np.zeros_like(chars)
-    two[:-1] = np.where((text[1:] == text[:-1]) & (chars[1:] + chars[:-1] > 0), chars[:-1] + 1 | chars[1:] + 1 << 21, 0)
-    three[:-2] = np.where((text[2:] == text[:-2]) & (chars[1:-1] > 0), chars[:-2] + 1 | chars[1:-1] + 1 << 21 | chars[2:] + 1 << 42, 0)
-    codes = np.stack([one, two, three], axis=1).ravel()
-    used = codes != 0
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(np.repeat(text, 3)[used], minlength=len(texts)))])
-    return codes[used], bounds
-
-
-def _top(codes: np.ndarray, size: int) -> np.ndarray:
-    """The most frequent codes in order; ties go to the smaller code."""
-    grams, counts = np.unique(codes, return_counts=True)
-    return grams[np.argsort(-counts, kind="stable")[:size]]
+    return _merged([_count_piece(x) for x in _PIECE.findall(text)])
+
+
+def _count_piece(text: str) -> tuple[np.ndarray, np.ndarray]:
+    chars = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    chars = np.where(_letters()[chars], chars, 0).astype(np.int64)
+    chars = chars[np.concatenate([[True], (chars[1:] != 0) | (chars[:-1] != 0)])]
+    shifted = chars + 1
+    pairs = shifted[:-1] | shifted[1:] << 21
+    codes = np.concatenate([chars, pairs[(chars[:-1] != 0) | (chars[1:] != 0)], (pairs[:-1] | shifted[2:] << 42)[chars[1:-1] != 0]])
+    codes.sort()
+    codes = codes[np.searchsorted(codes, 1) :]
+    starts = np.flatnonzero(np.diff(codes, prepend=0))
+    return codes[starts], np.diff(starts, append=len(codes))
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of several counts."""
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*parts) if parts else ((), ())))
+    order = np.argsort(grams, kind="stable")
+    grams, counts = grams[order], counts[order]
+    starts = np.flatnonzero(np.diff(grams, prepend=0))
+    return grams[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
 def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lang", size: int = PROFILE_SIZE) -> Profiles:
@@ -75,11 +91,10 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
         for batch in batches:
             for part in slices(batch.column(1), _SLICE_BYTES):
                 at = part.offset - batch.column(1).offset
-                names, texts = np.array(batch.column(0).slice(at, len(part)).to_pylist(), object), part.to_pylist()
+                names, texts = batch.column(0).slice(at, len(part)).to_pylist(), part.to_pylist()
                 for name in set(names):
-                    codes, _ = character_grams([x for x, n in zip(texts, names) if n == name])
-                    fresh = np.unique(codes, return_counts=True)
-                    held[name] = _merged(held[name], fresh) if name in held else fresh
+                    fresh = count_grams(" ".join(x for x, n in zip(texts, names) if n == name))
+                    held[name] = _merged([held[name], fresh]) if name in held else fresh
             if sum(len(g) for g, _ in held.values()) > HELD_GRAMS:
                 yield from _rows(held)
                 held = {}
@@ -97,19 +112,17 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
     return Profiles(languages, grams, places)
 
 
-def _merged(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    grams, place = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
-    return grams, np.bincount(place, np.concatenate([a[1], b[1]]), len(grams)).astype(np.int64)
-
-
 def _rows(held: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for name, (grams, counts) in held.items():
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
 
 
-def nearest_language(text_grams: np.ndarray, profiles: Profiles, size: int) -> tuple[int, float]:
-    """The language at the least out-of-place distance, and 1 minus that distance over the greatest possible one."""
-    top = _top(text_grams, size)
+def nearest_language(grams: np.ndarray, counts: np.ndarray, profiles: Profiles, size: int) -> tuple[int, float]:
+    """The language at the least out-of-place distance, and 1 minus that distance over the greatest possible one.
+
+    The text's n-grams are ranked by their counts; ties go to the smaller code.
+    """
+    top = grams[np.argsort(-counts, kind="stable")[:size]]
     at = np.minimum(np.searchsorted(profiles.grams, top), len(profiles.grams) - 1)
     found = profiles.grams[at] == top
     places = np.where(found[:, None], profiles.places[at], size)
@@ -126,11 +139,12 @@ def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text", s
     """
 
     def predict(texts: pa.Array) -> pa.Array:
-        codes, bounds = character_grams(["" if x is None else x for x in texts.to_pylist()])
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        for i in np.flatnonzero(np.diff(bounds)) if profiles.languages else ():
-            best, scores[i] = nearest_language(codes[bounds[i] : bounds[i + 1]], profiles, size)
-            names[i] = profiles.languages[best]
+        for i, whole in enumerate(texts.to_pylist()):
+            grams, counts = count_grams(whole or "")
+            if len(grams) and profiles.languages:
+                best, scores[i] = nearest_language(grams, counts, profiles, size)
+                names[i] = profiles.languages[best]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

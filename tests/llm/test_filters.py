@@ -82,3 +82,13 @@ def test_language_by_profiles(spark):
     assert found.filter("lang != lang_pred or not score between 0 and 1").count() == 0
     odd = language_id.identify_language(docs.limit(1).select(F.explode(F.array(F.lit(None), F.lit(""), F.lit("12 !"))).alias("text")), profiles)
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
+
+
+def test_grams_of_long_and_odd_texts(texts):
+    for text in [*texts.values(), "Größe 12, été! " * 20000]:
+        blank = re.sub(r"[\W\d_]+", " ", f" {(text or '').lower()} ")
+        plain = Counter(blank[i : i + n] for n in (1, 2, 3) for i in range(len(blank) - n + 1))
+        plain = {g: n for g, n in plain.items() if g.strip() and " " not in g[1:-1]}
+        grams, counts = language_id.count_grams(text or "")
+        spell = lambda g: chr(g) if g < 1 << 21 else "".join(chr(c - 1 or 32) for c in (g & 0x1FFFFF, g >> 21 & 0x1FFFFF, g >> 42) if c)
+        assert dict(zip(map(spell, grams.tolist()), counts.tolist())) == plain
