@@ -83,46 +83,52 @@ def route_alerts(alerts: DataFrame, channels: list[str], recipients: DataFrame)
     unknown = set(channels) - set(CHANNELS)
     if unknown:
         raise ValueError(f"unknown channels: {sorted(unknown)}")
-    parts = []
-    if "email" in channels:
-        own = F.filter(F.coalesce("recipients", F.array().cast("array<string>")), lambda x: F.trim(x) != "")
-        to = F.when(F.size(own) > 0, own).otherwise(F.coalesce("severity_recipients", F.array().cast("array<string>")))
-        parts.append(alerts.join(F.broadcast(recipients), "severity", "left")
-                     .select("alert_ref", F.lit("email").alias("channel"), F.explode(to).alias("recipient"),
-                             F.lit(None).cast("string").alias("dedup_key")))
-    for chat in ("chat", "chat_alt"):
-        if chat in channels:
-            parts.append(alerts.select("alert_ref", F.lit(chat).alias("channel"),
-                                       F.lit(None).cast("string").alias("recipient"),
-                                       F.lit(None).cast("string").alias("dedup_key")))
-    if "pager" in channels:
-        parts.append(alerts.filter(F.col("severity").isin(PAGED_SEVERITIES)).select(
-            "alert_ref", F.lit("pager").alias("channel"), F.lit(None).cast("string").alias("recipient"),
-            F.concat_ws("_", "alert_type", "severity").alias("dedup_key")))
-    if not parts:
-        return alerts.sparkSession.createDataFrame([], "alert_ref string, channel string, recipient string, "
-                                                       "dedup_key string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    none = F.lit(None).cast("string")
+
+    def delivery(channel: str, recipient: F.Column = none, dedup_key: F.Column = none) -> F.Column:
+        return F.struct(F.lit(channel).alias("channel"), recipient.alias("recipient"), dedup_key.alias("dedup_key"))
+
+    nobody, nothing = F.array().cast("array<string>"), F.array().cast("array<struct<channel:string,recipient:string,dedup_key:string>>")
+    own = F.filter(F.coalesce("recipients", nobody), lambda x: F.trim(x) != "")
+    to = F.when(F.size(own) > 0, own).otherwise(F.coalesce("severity_recipients", nobody))
+    page = F.array(delivery("pager", dedup_key=F.concat_ws("_", "alert_type", "severity")))
+    deliveries = {
+        "email": F.transform(to, lambda x: delivery("email", x)),
+        "chat": F.array(delivery("chat")),
+        "chat_alt": F.array(delivery("chat_alt")),
+        "pager": F.when(F.col("severity").isin(PAGED_SEVERITIES), page).otherwise(nothing),
+    }
+    sent = F.concat(nothing, *[deliveries[c] for c in CHANNELS if c in channels])
+    return (alerts.join(F.broadcast(recipients), "severity", "left")
+            .select("alert_ref", F.explode(sent).alias("delivery")).select("alert_ref", "delivery.*"))
 
 
 def alert_payloads(routed: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Channel-specific body per delivery: subject, colour, formatted time, title-cased metadata fields."""
+    """Body of every delivery as its channel's JSON, with subject, colour, formatted time and metadata fields.
+
+    Email has a plain text, ``chat`` a coloured attachment, ``chat_alt`` a card with facts, and the pager an event.
+    """
     colours = F.create_map(*[x for k, v in SEVERITY_COLOURS.items() for x in (F.lit(k), F.lit(v))])
     fields = F.transform(F.map_entries(F.coalesce("metadata", F.create_map().cast("map<string,string>"))),
                          lambda e: F.struct(F.initcap(F.replace(e["key"], F.lit("_"), F.lit(" "))).alias("title"),
                                             e["value"].alias("value")))
-    j = routed.join(alerts, "alert_ref")
-    subject = F.concat(F.lit("["), F.upper("severity"), F.lit("] "), F.col("title"))
-    when = F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")
-    body = F.when(F.col("channel") == "pager", F.to_json(F.struct(
-        F.col("dedup_key"), subject.alias("summary"), F.col("severity"), F.col("message").alias("details"))))\
-        .otherwise(F.concat_ws("\n", subject, F.col("message"), F.concat(F.lit("Time: "), when)))
-    return j.select("alert_ref", "channel", "recipient", subject.alias("subject"),
-                    F.element_at(colours, F.col("severity")).alias("colour"), when.alias("formatted_time"),
-                    fields.alias("fields"), body.alias("body"))
+    j = routed.join(alerts, "alert_ref").select(
+        "*", F.concat(F.lit("["), F.upper("severity"), F.lit("] "), F.col("title")).alias("subject"),
+        F.element_at(colours, F.col("severity")).alias("colour"),
+        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("formatted_time"), fields.alias("fields"))
+    lines = F.transform("fields", lambda f: F.concat(f["title"], F.lit(": "), none_text(f["value"])))
+    text = F.concat_ws("\n", "subject", "message", F.concat(F.lit("Time: "), F.col("formatted_time")), lines)
+    attachment = F.struct(F.col("colour").alias("color"), "title", F.col("message").alias("text"), "fields",
+                          F.col("formatted_time").alias("footer"))
+    facts = F.transform("fields", lambda f: F.struct(f["title"].alias("name"), f["value"].alias("value")))
+    section = F.struct(F.col("formatted_time").alias("activitySubtitle"), F.col("message").alias("text"), facts.alias("facts"))
+    body = (F.when(F.col("channel") == "email", F.to_json(F.struct(F.col("recipient").alias("to"), "subject", text.alias("text"))))
+            .when(F.col("channel") == "chat", F.to_json(F.struct(F.col("subject").alias("text"), F.array(attachment).alias("attachments"))))
+            .when(F.col("channel") == "chat_alt", F.to_json(F.struct(
+                F.col("subject").alias("title"), F.ltrim("colour", F.lit("#")).alias("themeColor"), F.array(section).alias("sections"))))
+            .otherwise(F.to_json(F.struct("dedup_key", F.col("subject").alias("summary"), "severity", F.col("message").alias("details"),
+                                          F.col("metadata").alias("custom_details")))))
+    return j.select("alert_ref", "channel", "recipient", "subject", "colour", "formatted_time", "fields", body.alias("body"))
 
 
 def delivery_summary(receipts: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -139,27 +139,33 @@ def errors_to_notify(records: DataFrame, repeat: int = NOTIFY_REPEAT) -> DataFra
 def error_rate_breaches(records: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:
     """At every record, per limited severity, the count in the trailing hour (open lower bound).
 
-    Each record of a limited severity is placed in its own hour bucket and copied into the next one;
-    every record is evaluated in its own bucket with a range frame of one hour minus a microsecond on
-    ``unix_micros``. A trailing hour never spans more than two buckets, so the counts are exact while
-    the window is partitioned by (severity, hour) instead of being one global ordering.
+    Counts per minute tell in which minutes a limit can be reached at all; only their records are evaluated. The
+    count at a record is that of the sixty minutes before its own, plus those of its own minute up to it, less
+    those of the minute an hour earlier up to the same moment. So no task orders more than one minute of records.
     """
     limits = limits or RATE_LIMITS
     thresholds = F.create_map(*[x for s, n in limits.items() for x in (F.lit(s), F.lit(int(n)).cast("bigint"))])
-    hour = F.date_trunc("HOUR", F.col("logged_at")).cast("timestamp_ntz")
-    ctx = records.filter(F.col("severity").isin(list(limits))).select(
-        F.col("severity").alias("s"), "logged_at", F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("error_id"),
-        F.explode(F.array(hour, hour + F.expr("INTERVAL 1 HOUR"))).alias("bucket"))
-    evals = records.select(F.explode(F.array(*[F.lit(s) for s in limits])).alias("s"), "logged_at",
-                           F.lit(1).alias("kind"), "error_id", hour.alias("bucket"))
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("logged_at"))
-    w = Window.partitionBy("s", "bucket").orderBy(micros).rangeBetween(-3_599_999_999, 0)
-    counted = ctx.unionByName(evals).withColumn("count", F.count_if(F.col("kind") == 0).over(w))
-    return (counted.filter(F.col("kind") == 1).withColumn("threshold", F.element_at(thresholds, F.col("s")))
+    minute = F.floor(F.col("at") / 60_000_000)
+    timed = records.select("error_id", "logged_at", F.col("severity").alias("s"), micros.alias("at")).withColumn("minute", minute)
+    limited = timed.filter(F.col("s").isin(list(limits)))
+    after = F.explode(F.sequence(F.lit(0), F.lit(60))).alias("after")
+    busy = (limited.groupBy("s", "minute").agg(F.count(F.lit(1)).alias("n")).select("s", "minute", "n", after)
+            .groupBy("s", (F.col("minute") + F.col("after")).alias("minute"))
+            .agg(F.sum("n").alias("most"), F.sum(F.when(F.col("after") > 0, F.col("n")).otherwise(0)).alias("before"))
+            .withColumn("threshold", F.element_at(thresholds, F.col("s"))).filter(F.col("most") >= F.col("threshold")))
+    evaluated = timed.drop("s").join(busy, "minute").drop("minute")
+    moments = F.explode(F.array(F.struct(F.col("at").alias("moment"), F.lit(1).alias("sign")),
+                                F.struct((F.col("at") - 3_600_000_000).alias("moment"), F.lit(-1).alias("sign")))).alias("m")
+    asked = evaluated.select("*", moments).select("s", F.col("m.moment").alias("at"), F.col("m.sign").alias("sign"),
+                                                  "error_id", "logged_at", "before", "threshold")
+    w = Window.partitionBy("s", minute).orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    placed = limited.select("s", "at", F.lit(0).alias("sign")).unionByName(asked, allowMissingColumns=True)
+    reached = placed.withColumn("reached", F.count_if(F.col("sign") == 0).over(w)).filter(F.col("sign") != 0)
+    return (reached.groupBy("error_id", "logged_at", "s", "threshold")
+            .agg((F.first("before") + F.sum(F.col("sign") * F.col("reached"))).alias("count"))
             .filter(F.col("count") >= F.col("threshold"))
-            .select("error_id", "logged_at", F.col("s").alias("severity"), F.col("count").cast("bigint"),
-                    "threshold"))
+            .select("error_id", "logged_at", F.col("s").alias("severity"), F.col("count").cast("bigint"), "threshold"))
 
 
 def error_alert_records(records: DataFrame, notify: DataFrame, breaches: DataFrame) -> DataFrame:

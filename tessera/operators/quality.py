@@ -141,10 +141,12 @@ def expectation_suite(stg: DataFrame, key: str = "order_key", status_col: str =
     """Five-rule suite over all rows: key exists, key not NULL, key unique, status in set, price in range.
 
     Uniqueness counts every row of a duplicate group. Row rules are pre-aggregated per key inside the
-    same grouping, so the whole suite costs one shuffle of per-key partial counts.
+    same grouping, so the whole suite costs one shuffle of per-key partial counts. Without a key column the
+    first rule fails, and every row counts as one without a key.
     """
-    if key not in stg.columns:
-        raise ValueError(f"column {key} missing")
+    exists = key in stg.columns
+    if not exists:
+        stg = stg.withColumn(key, F.lit(None).cast("string"))
     per_key = stg.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col(status_col).isNotNull() & ~F.col(status_col).isin(list(statuses))).alias("bad_status"),
@@ -161,7 +163,8 @@ def expectation_suite(stg: DataFrame, key: str = "order_key", status_col: str =
         "coalesce(element_count, 0) as element_count",
         f"stack(5, '{key}_exists', 0L, '{key}_not_null', null_keys, '{key}_unique', dup_rows, "
         f"'{status_col}_in_set', bad_status, '{price_col}_between', bad_price) as (rule, unexpected_count)")
-    return rows.select("rule", (F.col("unexpected_count") == 0).alias("success"),
+    met = (F.col("unexpected_count") == 0) & (F.lit(exists) | (F.col("rule") != f"{key}_exists"))
+    return rows.select("rule", met.alias("success"),
                        F.col("element_count").cast("bigint"), F.col("unexpected_count").cast("bigint"))
 
 

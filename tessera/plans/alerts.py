@@ -10,7 +10,7 @@ from tessera.operators import errors as er
 from tessera.operators import monitor as mon
 from tessera.operators import quality as dq
 from tessera.plans.market import MARKET_AS_OF, bars
-from tessera.session import warehouse_dir
+from tessera.session import cut_lineage, warehouse_dir
 from tessera.sources import store
 from tessera.sources.tables import read_source
 
@@ -60,6 +60,6 @@ from task_runs where state = 'failed'
 
 
 def alert_payloads(spark: SparkSession, root: str) -> DataFrame:
-    alerts = outbox(spark, root)
+    alerts = cut_lineage(outbox(spark, root))
     routed = al.route_alerts(alerts, DEFAULT_CHANNELS, al.recipient_table(spark, DEFAULT_RECIPIENTS))
     return al.alert_payloads(routed, alerts)

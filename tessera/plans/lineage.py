@@ -30,8 +30,9 @@ def transforms(spark: SparkSession, root: str) -> DataFrame:
     return ln.current_transformations(read_source(spark, root, "lineage_transforms"))
 
 
-def _typed(n: DataFrame, node_type: str) -> DataFrame:
-    return n.filter(F.col("node_type") == node_type).select("name")
+def _starts(n: DataFrame, names: list[str] | None, node_type: str) -> DataFrame:
+    """The named nodes, or all of a type when no names are given."""
+    return n.filter(F.col("node_type") == node_type if names is None else F.col("name").isin(names)).select("name")
 
 
 def upsert_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -49,30 +50,30 @@ def transformation_edges(spark: SparkSession, root: str) -> DataFrame:
     return ln.transformation_edges(read_source(spark, root, "lineage_transforms"), nodes(spark, root))
 
 
-def upstream(spark: SparkSession, root: str) -> DataFrame:
-    """Ancestors of every report node."""
+def upstream(spark: SparkSession, root: str, starts: list[str] | None = None) -> DataFrame:
+    """Ancestors of the nodes in ``starts``, by default of every report node."""
     n, e = graph(spark, root)
-    return ln.upstream(e, n, _typed(n, "report"))
+    return ln.upstream(e, n, _starts(n, starts, "report"))
 
 
-def downstream(spark: SparkSession, root: str) -> DataFrame:
-    """Descendants of every source node."""
+def downstream(spark: SparkSession, root: str, starts: list[str] | None = None) -> DataFrame:
+    """Descendants of the nodes in ``starts``, by default of every source node."""
     n, e = graph(spark, root)
-    return ln.downstream(e, n, _typed(n, "source"))
+    return ln.downstream(e, n, _starts(n, starts, "source"))
 
 
-def full_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Both directions for every model node."""
+def full_lineage(spark: SparkSession, root: str, starts: list[str] | None = None) -> DataFrame:
+    """Both directions for the nodes in ``starts``, by default for every model node."""
     n, e = graph(spark, root)
-    return ln.full_lineage(e, n, _typed(n, "model"))
+    return ln.full_lineage(e, n, _starts(n, starts, "model"))
 
 
-def impact_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """What a change to each source node affects."""
+def impact_analysis(spark: SparkSession, root: str, starts: list[str] | None = None) -> DataFrame:
+    """What a change to each node in ``starts`` affects, by default to each source node."""
     n, e = graph(spark, root)
     readers = ln.current_transformations(read_source(spark, root, "lineage_transforms")
                                          .select("seq", "name", "input_tables"))
-    return ln.impact_analysis(e, n, readers, _typed(n, "source"))
+    return ln.impact_analysis(e, n, readers, _starts(n, starts, "source"))
 
 
 def graph_summary(spark: SparkSession, root: str) -> DataFrame:

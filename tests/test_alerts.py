@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import random
 
 import pytest
 
@@ -66,3 +68,27 @@ def test_resolutions_apply_latest_and_report_unknown_ids(spark):
     assert (row.resolution, row.assigned_to) == ("final fix", "bob")
     assert [r.error_id for r in unknown.collect()] == ["E9"]
     assert applied.count() == 1
+
+
+def test_each_channel_has_its_own_body(spark, outbox):
+    routed = al.route_alerts(outbox, al.CHANNELS, al.recipient_table(spark, {"critical": "oncall@x.example"}))
+    bodies = {r.channel: json.loads(r.body) for r in al.alert_payloads(routed, outbox).filter("alert_ref = 'a1'").collect()}
+    assert bodies["email"]["to"] == "ops@x.example" and "Host Name: db1" in bodies["email"]["text"]
+    assert bodies["chat"]["attachments"][0]["color"] == "#8b0000"
+    assert bodies["chat_alt"]["themeColor"] == "8b0000"
+    assert bodies["chat_alt"]["sections"][0]["facts"] == [{"name": "Host Name", "value": "db1"}]
+    assert bodies["pager"]["severity"] == "critical"
+
+
+def test_trailing_hour_counts_match_brute_force(spark):
+    start, rng = dt.datetime(2025, 12, 1, 9, 59, 30), random.Random(3)
+    steps = [0, 0, 3600, 3600, 60, 3660] + [rng.randrange(9000) for _ in range(150)]
+    rows = [(f"e{i}", rng.choice(["critical", "high", "low"]), start + dt.timedelta(seconds=s)) for i, s in enumerate(steps)]
+    limits = {"critical": 9, "high": 25}
+    hour = dt.timedelta(hours=1)
+    expected = {(e, s): n for e, _, t in rows for s, least in limits.items()
+                if (n := sum(x == s and t - hour < u <= t for _, x, u in rows)) >= least}
+    records = spark.createDataFrame(rows, "error_id string, severity string, logged_at timestamp_ntz")
+    found = er.error_rate_breaches(records, limits).collect()
+    assert expected and len(found) == len(expected)
+    assert {(r.error_id, r.severity): r["count"] for r in found} == expected

@@ -51,3 +51,10 @@ def test_category_model_beats_chance_on_held_out_records(spark):
     classes = raw.filter("category is not null").select("category").distinct().count()
     assert acc.n > 0
     assert acc.model_accuracy > 1.0 / classes
+
+
+def test_a_missing_key_column_fails_its_rule(spark):
+    stg = spark.createDataFrame([("P", 10.0), ("O", 20.0)], "status_code string, total_price double")
+    got = {r.rule: (r.success, r.unexpected_count) for r in dq.expectation_suite(stg).collect()}
+    assert got["order_key_exists"] == (False, 0) and got["order_key_not_null"] == (False, 2)
+    assert got["status_code_in_set"] == (True, 0)
