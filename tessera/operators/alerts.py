@@ -17,6 +17,9 @@ PAGED_SEVERITIES = ["high", "critical"]
 # Colour of each severity in chat payloads.
 SEVERITY_COLOURS = {"low": "#36a64f", "medium": "#ff9900", "high": "#ff0000", "critical": "#8b0000"}
 
+# Colour of each severity in chat messages about market alerts.
+MARKET_COLOURS = {"medium": "#ffaa00", "high": "#ff6600"}
+
 OUTBOX_COLUMNS = ["alert_ref", "alert_type", "severity", "title", "message", "created_at", "recipients", "metadata"]
 
 
@@ -131,6 +134,32 @@ def alert_payloads(routed: DataFrame, alerts: DataFrame) -> DataFrame:
     return j.select("alert_ref", "channel", "recipient", "subject", "colour", "formatted_time", "fields", body.alias("body"))
 
 
+def market_messages(routed: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Message of every delivery of market alerts: headline, colour, names of its labelled values, and whole body."""
+    shown = {"Type": F.col("alert_type"), "Severity": F.upper("severity"), "Timestamp": F.date_format("created_at", "yyyy-MM-dd HH:mm:ss"),
+             "Symbol": F.col("symbol"), "Alert Type": F.col("rule"), "Value": F.col("value").cast("string"),
+             "Threshold": F.col("threshold").cast("string")}
+    labelled = F.array(*[F.struct(F.lit(k).alias("title"), v.alias("value")) for k, v in shown.items()])
+    channel, colours = F.col("channel"), F.create_map(*[F.lit(x) for pair in MARKET_COLOURS.items() for x in pair])
+    colour = F.element_at(colours, F.col("severity"))
+    j = routed.join(alerts.withColumnRenamed("alert_id", "alert_ref"), "alert_ref").select(
+        "*", F.when(channel == "email", F.concat(F.lit("["), F.upper("severity"), F.lit("] "), F.col("title"))).otherwise(F.col("title")).alias("headline"),
+        F.when(channel == "chat", colour).when(channel == "chat_alt", F.ltrim(colour, F.lit("#"))).alias("colour"),
+        F.when(channel == "chat_alt", F.slice(labelled, 3, len(shown) - 2)).otherwise(labelled).alias("labelled"))
+    lines = F.transform("labelled", lambda f: F.concat(f["title"], F.lit(": "), none_text(f["value"])))
+    facts = F.transform("labelled", lambda f: F.struct(f["title"].alias("name"), f["value"].alias("value")))
+    attachment = F.struct(F.col("colour").alias("color"), F.col("message").alias("text"), F.col("labelled").alias("fields"))
+    body = (F.when(channel == "email", F.concat_ws("\n", "headline", "message", lines))
+            .when(channel == "chat", F.to_json(F.struct(F.col("headline").alias("text"), F.array(attachment).alias("attachments"))))
+            .when(channel == "chat_alt", F.to_json(F.struct(
+                F.col("headline").alias("title"), F.col("colour").alias("themeColor"),
+                F.array(F.struct(F.col("message").alias("text"), facts.alias("facts"))).alias("sections"))))
+            .otherwise(F.to_json(F.struct("dedup_key", F.col("headline").alias("summary"), "severity", F.col("message").alias("details"),
+                                          F.col("labelled").alias("custom_details")))))
+    fields = F.when(channel.isin("chat", "chat_alt"), F.transform("labelled", lambda f: f["title"]))
+    return j.select("symbol", "rule", "severity", "channel", "recipient", "headline", "colour", fields.alias("fields"), body.alias("body"))
+
+
 def delivery_summary(receipts: DataFrame, alerts: DataFrame) -> DataFrame:
     """Per alert: sorted distinct channels with a successful receipt; a page of a low or medium alert
     is not a delivery."""

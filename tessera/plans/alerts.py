@@ -9,7 +9,7 @@ from tessera.operators import alerts as al
 from tessera.operators import errors as er
 from tessera.operators import monitor as mon
 from tessera.operators import quality as dq
-from tessera.plans.market import MARKET_AS_OF, bars
+from tessera.plans.market import ALERT_OUTBOX, MARKET_AS_OF, bars, market_monitor_run, run_name
 from tessera.session import cut_lineage, warehouse_dir
 from tessera.sources import store
 from tessera.sources.tables import read_source
@@ -63,3 +63,24 @@ def alert_payloads(spark: SparkSession, root: str) -> DataFrame:
     alerts = cut_lineage(outbox(spark, root))
     routed = al.route_alerts(alerts, DEFAULT_CHANNELS, al.recipient_table(spark, DEFAULT_RECIPIENTS))
     return al.alert_payloads(routed, alerts)
+
+
+def deliver_stored_alerts(spark: SparkSession, as_of: str = MARKET_AS_OF, channels: list[str] | None = None,
+                          recipients: dict[str, str] | None = None, warehouse: str | None = None) -> DataFrame:
+    """Deliver the alerts that the monitor run of ``as_of`` left in the outbox, and store one receipt for each delivery.
+
+    Receipts are kept per run: those of a rerun replace the earlier ones.
+    """
+    base = warehouse or warehouse_dir(spark)
+    raised = store.read_latest(spark, f"{base}/{ALERT_OUTBOX}", run_name(as_of))
+    if raised is None:
+        raise ValueError(f"no monitor run of {as_of} in the outbox")
+    routed = al.route_alerts(al.outbox(raised), DEFAULT_CHANNELS if channels is None else channels, al.recipient_table(spark, recipients or {}))
+    return spark.read.parquet(store.publish(al.market_messages(routed, raised), f"{base}/alert_receipts", run_name(as_of)))
+
+
+def deliver_market_alerts(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF, period: str = "1mo", channels: list[str] | None = None,
+                          recipients: dict[str, str] | None = None, warehouse: str | None = None) -> DataFrame:
+    """Run the market monitor for ``as_of`` and deliver the alerts that this run raised, and no others."""
+    market_monitor_run(spark, root, as_of, period, warehouse)
+    return deliver_stored_alerts(spark, as_of, channels, recipients, warehouse)

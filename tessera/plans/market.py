@@ -234,6 +234,11 @@ def market_alert_outbox(spark: SparkSession, warehouse: str | None = None) -> Da
     return reduce(DataFrame.unionByName, runs) if runs else None
 
 
+def run_name(as_of: str) -> str:
+    """Folder name of the monitor run of that time, in the outbox and in the logs that follow from it."""
+    return f"run={str(as_of).replace(' ', 'T').replace(':', '')}"
+
+
 def market_monitor_run(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF, period: str = "1mo",
                        warehouse: str | None = None) -> DataFrame:
     """Scheduled monitor: recent bars -> indicators and alerts -> snapshots, manifests, reports, outbox.
@@ -254,7 +259,7 @@ def market_monitor_run(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF
     anomalies = mon.market_anomalies(latest)
     store.publish(mon.portfolio_summary(latest, anomalies), out, "portfolio_summary", fmt="json")
     store.publish(mon.market_alert_records(anomalies, as_of), f"{warehouse or warehouse_dir(spark)}/{ALERT_OUTBOX}",
-                  f"run={str(as_of).replace(' ', 'T').replace(':', '')}")
+                  run_name(as_of))
     alert_counts = anomalies.groupBy("symbol").agg(F.count(F.lit(1)).alias("alert_count"))
     status = (ind.groupBy("symbol").agg(F.count(F.lit(1)).alias("records_count"),
                                         F.min("trading_date").alias("first_date"),

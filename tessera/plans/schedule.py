@@ -1,8 +1,9 @@
 """The market monitoring schedule: weekdays at 09:00 and 15:00.
 
 Each scheduled run executes, in order, the market monitor, the data-quality run over the order tables,
-alert routing over the combined outbox, and the archiving of bar snapshots older than 30 days. A step
-that fails is reported and the later steps still run, so one broken source does not hide the others.
+delivery of the alerts that this monitor run raised, and the archiving of bar snapshots older than 30 days. A
+step that fails is reported and the later steps still run, so one broken source does not hide the others. The
+quality step stores its results first and fails when their verdict is FAIL.
 """
 
 from __future__ import annotations
@@ -46,8 +47,9 @@ def market_monitoring_schedule(spark: SparkSession, root: str, as_of: str = LAST
         raise ValueError(f"{as_of} is not a scheduled slot (weekdays at {RUN_HOURS[0]}:00 and {RUN_HOURS[1]}:00)")
     steps = [
         ("market_monitor", lambda: market_jobs.market_monitor_run(spark, root, as_of, warehouse=warehouse), None),
-        ("quality_checks", lambda: quality_jobs.quality_run(spark, root, warehouse=warehouse), "overall"),
-        ("alert_delivery", lambda: alert_jobs.route_alerts(spark, root), None),
+        ("quality_checks", lambda: quality_jobs.quality_run(spark, root, as_of, warehouse, raise_on_fail=True), "overall"),
+        ("alert_delivery", lambda: alert_jobs.deliver_stored_alerts(
+            spark, as_of, recipients=alert_jobs.DEFAULT_RECIPIENTS, warehouse=warehouse), None),
         ("archive_snapshots", lambda: market_jobs.archive_aged_snapshots(
             spark, root, as_of, ARCHIVE_DAYS, warehouse=warehouse), None),
     ]

@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from collections import Counter
 
 import pytest
 
+from conftest import data_root
 from tessera.operators import alerts as al
 from tessera.operators import errors as er
+from tessera.plans import alerts as alert_jobs
+from tessera.plans.market import market_alert_outbox
 
 OUTBOX = ("alert_ref string, alert_type string, severity string, title string, message string, "
           "created_at timestamp_ntz, recipients array<string>, metadata map<string,string>")
@@ -92,3 +96,21 @@ def test_trailing_hour_counts_match_brute_force(spark):
     found = er.error_rate_breaches(records, limits).collect()
     assert expected and len(found) == len(expected)
     assert {(r.error_id, r.severity): r["count"] for r in found} == expected
+
+
+def test_a_run_delivers_its_own_alerts_once(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    for _ in range(2):
+        sent = alert_jobs.deliver_market_alerts(spark, data_root("sf0.01"), recipients={"medium": "desk@x.example"}, warehouse=wh)
+    raised = market_alert_outbox(spark, wh).collect()
+    expected = Counter((r.symbol, r.rule, c) for r in raised for c in ("chat", "chat_alt", "pager", "email")
+                       if c.startswith("chat") or (c == "pager") == (r.severity == "high"))
+    rows = sent.collect()
+    assert rows and Counter((r.symbol, r.rule, r.channel) for r in rows) == expected
+    labels = ["Type", "Severity", "Timestamp", "Symbol", "Alert Type", "Value", "Threshold"]
+    colours = {"medium": "ffaa00", "high": "ff6600"}
+    for r in rows:
+        assert r.fields == {"chat": labels, "chat_alt": labels[2:]}.get(r.channel)
+        assert r.colour == {"chat": "#" + colours[r.severity], "chat_alt": colours[r.severity]}.get(r.channel)
+        assert r.headline.startswith(f"[{r.severity.upper()}] ") == (r.channel == "email")
+        assert r.channel == "email" or json.loads(r.body)

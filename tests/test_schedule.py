@@ -21,7 +21,10 @@ def test_run_reports_every_step(spark, tmp_path):
     out = schedule.market_monitoring_schedule(spark, data_root("sf0.001"), warehouse=str(tmp_path / "wh"))
     rows = {r.step: r for r in out.collect()}
     assert list(rows) == ["market_monitor", "quality_checks", "alert_delivery", "archive_snapshots"]
+    quality = rows.pop("quality_checks")  # the orders end years before the slot, so they are stale
+    assert quality.status == "failed" and "QualityRunFailed" in quality.detail
     assert all(r.status == "success" and r.rows is not None for r in rows.values())
-    assert rows["quality_checks"].detail in ("PASS", "FAIL")
+    stored = spark.read.parquet(str(tmp_path / "wh" / "check_results"))
+    assert stored.filter("status = 'FAIL'").count() > 0
     with pytest.raises(ValueError):
         schedule.market_monitoring_schedule(spark, data_root("sf0.001"), as_of="2025-12-31 10:00:00")
