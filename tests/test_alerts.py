@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_root
+from comparing import data_root
 from tessera.operators import alerts as al
 from tessera.operators import errors as er
 from tessera.plans import alerts as alert_jobs

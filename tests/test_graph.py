@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from comparing import data_root
 from tessera.operators import lineage as ln
 from tessera.plans import lineage as jobs
 

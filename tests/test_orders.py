@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, duck_for
+from comparing import assert_matches_sql, duck_for
 from tessera.operators import orders as om
 from tessera.plans import orders as jobs
 

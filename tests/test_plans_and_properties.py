@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of
+from comparing import data_root, rows_of
 from tessera.operators import lineage as ln
 from tessera.operators import monitor as mon
 from tessera.operators import ticks as tk

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_root
+from comparing import data_root
 from tessera.operators import category_model as cm
 from tessera.operators import quality as dq
 from tessera.plans import errors as error_jobs

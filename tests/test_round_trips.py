@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_root, rows_of
+from comparing import data_root, rows_of
 from tessera.operators import catalog as ct
 from tessera.plans import lineage as lineage_jobs
 from tessera.plans import quality as quality_jobs

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from conftest import data_root
+from comparing import data_root
 from tessera.plans import schedule
 
 

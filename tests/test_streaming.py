@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from tessera.operators import errors as er
 from tessera.operators import monitor as mon
 from tessera.operators import bars as bm
