@@ -49,6 +49,13 @@ def safe_div(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(col_(a), col_(b))
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from ``start`` to ``end`` with fractions; clock changes of the session's time zone don't count."""
+    span = col_(end) - col_(start)
+    units = {"DAY": 86_400, "HOUR": 3_600, "MINUTE": 60, "SECOND": 1}
+    return sum((F.extract(F.lit(u), span).cast("double") * n for u, n in units.items()), F.lit(0.0))
+
+
 def none_text(c: str | Column) -> Column:
     """Text of a value, with NULL written as 'None' the way the reporting layer prints it."""
     return F.coalesce(col_(c).cast("string"), F.lit("None"))

@@ -13,9 +13,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import task_runs
 from tessera.plans import alerts as alert_jobs
 from tessera.plans import market as market_jobs
 from tessera.plans import quality as quality_jobs
+from tessera.sources.tables import read_source
 
 RUN_HOURS = (9, 15)
 ARCHIVE_DAYS = 30
@@ -66,3 +68,8 @@ def market_monitoring_schedule(spark: SparkSession, root: str, as_of: str = LAST
         except Exception as exc:  # a failed step is reported; the schedule goes on with the next one
             status.append((slot, name, "failed", None, "".join(traceback.format_exception_only(exc)).strip()))
     return spark.createDataFrame(status, "slot timestamp_ntz, step string, status string, rows bigint, detail string")
+
+
+def schedule_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome, duration and retries of every scheduled run, with the task that broke it."""
+    return task_runs.schedule_run_summary(read_source(spark, root, "task_runs"))

@@ -18,6 +18,10 @@ ORDERS = _struct(("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_
 LINEITEM = _struct(("l_orderkey", L), ("l_partkey", L), ("l_suppkey", L), ("l_linenumber", I),
                    ("l_quantity", D), ("l_extendedprice", D), ("l_discount", D), ("l_tax", D),
                    ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", TS))
+ORDER_CHANGES = _struct(("change_id", L), ("changed_at", TS), ("deleted", B), ("o_orderkey", L), ("o_custkey", L),
+                        ("o_orderstatus", S), ("o_totalprice", D), ("o_orderdate", TS))
+LINE_CHANGES = _struct(("change_id", L), ("changed_at", TS), ("deleted", B), ("l_orderkey", L), ("l_linenumber", I),
+                       ("l_partkey", L), ("l_quantity", D), ("l_extendedprice", D), ("l_discount", D), ("l_tax", D))
 CUSTOMER = _struct(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", D), ("c_mktsegment", S))
 PART = _struct(("p_partkey", L), ("p_name", S), ("p_brand", S), ("p_type", S), ("p_size", I), ("p_retailprice", D))
 SUPPLIER = _struct(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", D))
@@ -64,5 +68,5 @@ TABLES: dict[str, T.StructType] = {
     "ticks": TICKS, "bars": BARS, "profile_docs": PROFILE_DOCS, "error_events": ERROR_EVENTS,
     "check_results": CHECK_RESULTS, "task_runs": TASK_RUNS, "lineage_nodes": LINEAGE_NODES,
     "lineage_edges": LINEAGE_EDGES, "lineage_transforms": LINEAGE_TRANSFORMS, "model_files": MODEL_FILES,
-    "catalog_assets": CATALOG_ASSETS, "asset_metrics": ASSET_METRICS, "events": EVENTS,
+    "order_changes": ORDER_CHANGES, "line_changes": LINE_CHANGES, "catalog_assets": CATALOG_ASSETS, "asset_metrics": ASSET_METRICS, "events": EVENTS,
 }
