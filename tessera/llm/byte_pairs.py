@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import add_result
+from tessera.llm.words import over_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -32,7 +33,7 @@ _SPAN = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
 #: Characters that only some engines take for white space.
 _RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -‍    ⁠　﻿]")
 _MARKS = ".,;:!?"
-_HELD_SPANS = 600_000
+_HELD_SPANS = 200_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -140,10 +141,13 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", chunk: int = C
     without special tokens. A NULL or empty text has no ids. An input column ``tokens`` is replaced.
     """
 
+    def ids_of(texts: pa.Array) -> pa.Array:
+        codes = _span_codes(ranks)
+        return pa.array([codes.of_text(x or "") for x in texts.to_pylist()], pa.binary())
+
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:
-        codes = _span_codes(ranks)
-        return pa.array([codes.of_text(x or "") for x in column.to_pylist()], pa.binary())
+        return over_slices(column, ids_of)
 
     docs = docs.select(*[c for c in docs.columns if c != "tokens"])
     is_long = F.coalesce(F.length(text) > chunk + overlap, F.lit(False))
