@@ -1,7 +1,7 @@
 """Finds copies of benchmark items in documents, edited ones included.
 
-Every item is known by its word trigrams. Those that are rarest in the corpus serve as seeds: a document that holds
-one is aligned with the item around the seed by the Smith-Waterman recurrence over words, which bridges words that
+Every item is known by its word trigrams. Those that the corpus has, the rarest in every part of the item, serve as
+seeds: a document that holds one is aligned with the item around the seed by the Smith-Waterman recurrence over words, which bridges words that
 were changed, added or left out.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tessera.llm.words import Words, slices, split_words, windows, word_hashes
 
 SEED_WORDS = 3
-#: Part of an item's trigrams, the rarest in the corpus, that are seeds.
-SEED_SHARE = 0.5
+#: Trigrams in one part of an item, and how many of them, the rarest that the corpus has, are seeds.
+PART_GRAMS, PART_SEEDS = 4, 2
 #: Least alignment score of a copy; 1 is an exact one.
 MIN_SCORE = 0.5
 #: Bytes of item texts that are held at a time; a larger benchmark takes several passes over the documents.
@@ -41,28 +41,38 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items: the words of each, and the items of every trigram in ascending order."""
+    """A block of benchmark items: the words of each, and the item and part of every trigram in ascending order."""
 
     ids: list[int]
     words: list[np.ndarray]
     grams: np.ndarray
     item: np.ndarray
+    part: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Items:
         words, hashes = plain_words(pa.array([text for _, text in rows], pa.string()))
         grams, at = windows(words, hashes, SEED_WORDS)
-        pairs = np.unique(np.stack([grams, words.text_of[at].astype(np.uint64)], axis=1), axis=0)
-        return cls([i for i, _ in rows], np.split(hashes, words.first[1:-1]), pairs[:, 0], pairs[:, 1].astype(np.int64))
+        item = words.text_of[at]
+        order = np.lexsort((at, item, grams))
+        grams, item, at = grams[order], item[order], at[order]
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(grams) != 0) | (np.diff(item) != 0)])[: len(grams)])
+        part = (at - words.first[item]) // PART_GRAMS
+        return cls([i for i, _ in rows], np.split(hashes, words.first[1:-1]), grams[first], item[first], part[first])
 
     def rarest(self, found: dict[int, int]) -> Items:
-        """The same items with the seeds alone. ``found``: how often the corpus has each trigram."""
+        """The same items with the seeds alone. ``found``: how often the corpus has each trigram that it has.
+
+        Trigrams that edits have removed from the corpus find nothing, so they take no seed's place.
+        """
         counts = np.fromiter((found.get(int(g), 0) for g in self.grams.view(np.int64)), np.int64, len(self.grams))
-        order = np.lexsort((self.grams, counts, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.ids))
-        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        seeds = np.sort(order[place < np.ceil(SEED_SHARE * sizes)[self.item[order]]])
-        return Items(self.ids, self.words, self.grams[seeds], self.item[seeds])
+        order = np.lexsort((self.grams, counts, self.part, self.item))
+        order = order[counts[order] > 0]
+        item, part = self.item[order], self.part[order]
+        starts = np.concatenate([[True], (np.diff(item) != 0) | (np.diff(part) != 0)])[: len(order)]
+        place = np.arange(len(order)) - np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))
+        seeds = np.sort(order[place < PART_SEEDS])
+        return Items(self.ids, self.words, self.grams[seeds], self.item[seeds], self.part[seeds])
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:

@@ -40,6 +40,16 @@ def test_edited_benchmark_copies_are_found(spark, texts):
     assert decontamination.find_copies(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_copy_is_found_where_the_corpus_has_no_other(spark, texts):
+    # Item and copy are made up for this test; the edits leave less than half of the item's trigrams.
+    words = [f"word{i}" for i in range(24)]
+    edited = [f"new{i}" if i in (3, 7, 11, 15) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([*texts.items(), (100, " ".join(edited))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    found = decontamination.find_copies(docs, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(100, 1, 0.75)]
+
+
 def test_model_equals_a_plain_one_and_sums_to_one(docs, texts):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {i: [*WORD.findall((x or "").translate(fold)), None] for i, x in texts.items()}
