@@ -7,15 +7,18 @@ were changed, added or left out.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import Words, slices, split_words, windows, word_hashes
+from tessera.llm.words import Words, slices, text_bytes, windows, word_hashes
 
 SEED_WORDS = 3
 #: Trigrams in one part of an item, and how many of them, the rarest that the corpus has, are seeds.
@@ -27,16 +30,55 @@ BLOCK_BYTES = 16 << 20
 
 _MATCH, _MISMATCH, _SKIP = 2, -1, 1
 
-_CODES = np.arange(256)
-_BETWEEN = ~((_CODES >= 0x80) | np.isin(_CODES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")))
-_FOLDED = np.where((_CODES >= ord("A")) & (_CODES <= ord("Z")), _CODES + 32, _CODES).astype(np.uint8)
+#: Code points of scripts that put no blanks between words: Thai, Lao, Myanmar, Khmer, Tai, kana and Han.
+_UNSPACED = [
+    (0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x1950, 0x1A00), (0x1A20, 0x1AB0), (0x3005, 0x3008), (0x3031, 0x3036),
+    (0x3040, 0x3130), (0x31A0, 0x31C0), (0x31F0, 0x3200), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xA9E0, 0xAA00), (0xAA60, 0xAAE0),
+    (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x1AFF0, 0x1B170), (0x20000, 0x40000),
+]
+#: No letter, digit or mark that belongs to a word lies beyond.
+_LAST_LETTER = 0x40000
+
+
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every code point: its form without regard to case, whether it is part of a word, and whether it is one alone."""
+    folded = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    inside, alone = np.zeros((2, len(folded)), bool)
+    for code in range(_LAST_LETTER):
+        char = chr(code)
+        if unicodedata.category(char)[0] in "LMN":
+            inside[code] = True
+            plain = char.casefold()
+            folded[code] = ord(plain if len(plain) == 1 else char.lower()[0])
+    for start, end in _UNSPACED:
+        alone[start:end] = inside[start:end]
+    return folded, inside, alone
 
 
 def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Words without punctuation and their fingerprints without regard to the case of A to Z."""
-    words = split_words(texts, _BETWEEN)
-    words.data = _FOLDED[words.data]
-    return words, word_hashes(words)
+    """Words of letters, marks and digits, and their fingerprints without regard to case.
+
+    Everything else stands between words. In scripts without blanks every character is a word.
+    """
+    data, offsets = text_bytes(texts)
+    table, inside, alone = _characters()
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    at = _character_starts(data)
+    inside, alone = inside[points], alone[points]
+    joined = np.zeros(len(points) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1] & ~alone[1:] & ~alone[:-1]
+    joined[np.searchsorted(at, offsets)] = False
+    start, end = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    folded = np.frombuffer(table[points].tobytes().decode("utf-32-le").encode(), np.uint8)
+    place = _character_starts(folded)
+    hashes = word_hashes(Words(folded, offsets, place[start], place[end], offsets))
+    return Words(data, offsets, at[start], at[end], np.searchsorted(at[start], offsets)), hashes
+
+
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 bytes begins, and the end of the last."""
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
 
 @dataclass(frozen=True)

@@ -50,6 +50,19 @@ def test_an_edited_copy_is_found_where_the_corpus_has_no_other(spark, texts):
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(100, 1, 0.75)]
 
 
+def test_copies_are_found_in_every_script(spark):
+    # Items and copies are made up for this test.
+    pairs = [
+        ("Élodie préfère les forêts brûlées près de l'étang où dort Zoë", "ÉLODIE PRÉFÈRE LES FORÊTS BRÛLÉES PRÈS DE L’ÉTANG OÙ DORT ZOË"),
+        ('"Seven herons" - so the warden said - "left the tarn"', "“Seven herons”—so the warden said—“left the tarn”"),
+        ("七羽の鷺が湖を離れたと番人は言った。", "昨日、七羽の鷺が湖を離れたと番人は言った！"), ("Οι επτά ερωδιοί έφυγαν χθες", "ΟΙ ΕΠΤΆ ΕΡΩΔΙΟΊ ΈΦΥΓΑΝ ΧΘΕΣ"),
+    ]
+    docs, benchmark = (spark.createDataFrame([(i, p[k]) for i, p in enumerate(pairs)], f"{name} bigint, text string") for k, name in ((1, "doc_id"), (0, "item_id")))
+    found = {(r.doc_id, r.item_id): (r.score, r.passage) for r in decontamination.find_copies(docs, benchmark).collect()}
+    assert found.keys() == {(i, i) for i in range(len(pairs))} and all(score == 1 for score, _ in found.values())
+    assert found[2, 2][1] == "七羽の鷺が湖を離れたと番人は言った"
+
+
 def test_model_equals_a_plain_one_and_sums_to_one(docs, texts):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {i: [*WORD.findall((x or "").translate(fold)), None] for i, x in texts.items()}
