@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from tessera.llm.byte_pairs import encode_texts
 from tessera.llm.decontamination import find_copies
 from tessera.llm.jobs import tokenizer_file
-from tessera.llm.language_id import UNDETERMINED, identify_language, learn_profiles
+from tessera.llm.language_id import identify_language, learn_profiles
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.quality_rules import judge_quality
 from tessera.llm.tables import read_table
 from tessera.session import run_folder
 
 TOKEN_RANKS = "byte_bpe_multi_50k.tiktoken"
+#: Least score of a text in a language that the labelled ones teach. Labelled texts in English, French, German and
+#: Spanish scored 0.43 or more; with their language left out of the profiles, 95% scored under 0.37.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +29,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; a missing label is filled in."""
-    found = identify_language(docs, learn_profiles(docs)).filter(F.col("lang_pred") != UNDETERMINED)
+    """Documents in a language that the labelled ones teach; a missing label is filled in.
+
+    A text in any other language is far from all profiles and goes, whatever its label.
+    """
+    found = identify_language(docs, learn_profiles(docs)).filter(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
