@@ -38,14 +38,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every group of near copies."""
-    classes = near_duplicates(docs).filter(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi")
+    """One row of every group of near copies: that with the least id; rows without an id come last.
+
+    Ids needn't be unique. Rows that share one are told apart by their content, and of wholly equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("content"))
+    rows = docs.withColumn("_row", row)
+    first = near_duplicates(rows, "_row").filter(F.col("_row") == F.col("class_id")).select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a copy of a benchmark item."""
-    return docs.join(find_copies(docs, read_table(spark, sf_dir, "benchmark")), "doc_id", "left_anti")
+    """Documents without a copy of a benchmark item, each judged by its own text, also where ids repeat or are missing."""
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    return rows.join(find_copies(rows, read_table(spark, sf_dir, "benchmark"), "_row"), "_row", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,18 @@ def test_texts_in_languages_without_labels_go(spark):
     docs = spark.createDataFrame([(*r, "web", 1) for r in rows], COLUMNS)
     kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == {1: "en", 2: "fr", 3: "en"}
+
+
+def test_one_row_of_each_group_stays(spark):
+    other = "a kestrel hung above the quarry while four surveyors measured its northern wall with brass chains"
+    rows = [(1, ENGLISH), (1, ENGLISH), (2, ENGLISH), (2, FRENCH), (None, FRENCH), (None, other), (None, other), (None, "a text that no other row has"), (3, ""), (3, "")]
+    docs = spark.createDataFrame([(*r, "en", "web", 1) for r in rows], COLUMNS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, ENGLISH), (2, FRENCH), (None, other), (None, "a text that no other row has"), (3, "")], key=str)
+
+
+def test_benchmark_copies_go_whatever_their_id(spark, tmp_path):
+    spark.createDataFrame([(1, ENGLISH)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(i, x, "en", "web", 1) for i in (1, None) for x in (ENGLISH, FRENCH)], COLUMNS)
+    kept = corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).collect()
+    assert [(r.doc_id, r.text) for r in kept] in ([(1, FRENCH), (None, FRENCH)], [(None, FRENCH), (1, FRENCH)])
