@@ -1,7 +1,7 @@
 """Builds conversations from messages that quote each other.
 
-Quoted passages are parsed by level, normalised and hashed, and joined to the messages that wrote them. Links to the
-nearest quoted message make reply trees, and each message keeps only its own words.
+Passages are parsed by quote level, normalised and hashed, whole and by paragraph and line, and quotes are joined to the
+messages that wrote them. Links to the quoted messages make reply trees, and each message keeps only its own words.
 """
 
 from __future__ import annotations
@@ -37,17 +37,33 @@ def passage_hash(text: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def quotable(messages: DataFrame) -> DataFrame:
+    """``message_id`` and ``units``: everything in a message that a reply may quote, as (``level``, ``hash``).
+
+    Units are passages, their paragraphs and lines, and pairs of successive lines, which tell what a line answers. A
+    pair has the lower level of its two lines.
+    """
+    def hashed(split):
+        return F.filter(F.flatten(F.transform("parts", lambda p: F.transform(split(p["text"]), lambda x: F.struct(
+            p["level"].alias("level"), passage_hash(x).alias("hash"))))), lambda u: u["hash"].isNotNull())
+
+    cut = messages.select("message_id", hashed(lambda x: F.split(x, "\n")).alias("lines"),
+                          hashed(lambda x: F.array_append(F.split(x, r"\n\s*\n"), x)).alias("blocks"))
+    pairs = F.zip_with(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))), F.slice("lines", 2, F.size("lines")), lambda a, b: F.struct(
+        F.least(a["level"], b["level"]).alias("level"), F.xxhash64(a["hash"], b["hash"], b["level"] - a["level"]).alias("hash")))
+    return cut.select("message_id", F.concat("lines", "blocks", pairs).alias("units"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` of all replies, from the columns ``message_id`` and ``parts``.
 
-    The parent wrote the passage at the lowest quote level that is found, the first such one. Of several messages
-    with that passage it is the earliest, and always one before the reply, so links make no circle.
+    The parent wrote a unit at the lowest quote level that is found. Of several messages with that unit it is the
+    earliest, and always one before the reply, so links make no circle.
     """
-    parts = messages.select("message_id", F.posexplode("parts").alias("at", "part")).select(
-        "message_id", "at", "part.level", passage_hash(F.col("part.text")).alias("hash")).filter("hash is not null")
-    written = parts.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
-    found = parts.filter("level > 0").join(written, "hash").filter("writer < message_id")
-    return found.groupBy("message_id").agg(F.min_by("writer", F.struct("level", "at")).alias("parent_id"))
+    units = quotable(messages).select("message_id", F.inline("units"))
+    written = units.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
+    found = units.filter("level > 0").join(written, "hash").filter("writer < message_id")
+    return found.groupBy("message_id").agg(F.min_by("writer", F.struct("level", "writer")).alias("parent_id"))
 
 
 def reply_depths(links: DataFrame) -> DataFrame:

@@ -126,3 +126,17 @@ def test_conversations_from_quotes(spark):
         4: (4, 0, None, "Hello"), 5: (5, 0, None, ""), 6: (1, 1, 1, "Me too"),
     }
     assert quoted_replies.build_conversations(messages.limit(0)).count() == 0
+
+
+def parents(spark, rows):
+    messages = spark.createDataFrame([(i, "user", text) for i, text in rows], "message_id bigint, role string, text string")
+    return {r.message_id: r.parent_id for r in quoted_replies.build_conversations(messages).collect()}
+
+
+def test_trimmed_and_interleaved_quotes_link(spark):
+    # Messages made up for this test.
+    long = "The tarn is frozen.\nBring boots.\n\nWho has the\nmap of the fell?\n\nWe leave at six."
+    assert parents(spark, [
+        (1, long), (2, "> Bring boots.\nI will."), (3, "> Who has the map\n> of the fell?\nI have."),
+        (4, "> The tarn is frozen.\n> Bring boots.\n\nYes.\n\n> We leave at six.\n\nToo early."), (5, ">> We leave at six.\n> Too early.\nSeven, then."),
+    ]) == {1: None, 2: 1, 3: 1, 4: 1, 5: 4}
