@@ -6,7 +6,7 @@ messages that wrote them. Links to the quoted messages make reply trees, and eac
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -54,16 +54,35 @@ def quotable(messages: DataFrame) -> DataFrame:
     return cut.select("message_id", F.concat("lines", "blocks", pairs).alias("units"))
 
 
+def nearest_writers(units: DataFrame) -> DataFrame:
+    """``message_id``, ``level`` and ``writer``: for all quoted units the last message before that wrote the same.
+
+    ``units`` has ``message_id``, ``level`` and ``hash``. Rows are sorted by hash and message, so a unit that very many
+    messages share is cut into ranges of messages, and each range takes over the last writer of those before it.
+    """
+    placed = cut_lineage(units.repartitionByRange("hash", "message_id").withColumn("range", F.spark_partition_id()))
+    wrote = F.max(F.when(F.col("level") == 0, F.col("message_id")))
+    before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("hash", "range").agg(wrote.alias("last")).select("hash", "range", F.max("last").over(before).alias("earlier"))
+    within = Window.partitionBy("hash", "range").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    found = placed.withColumn("near", wrote.over(within)).filter("level > 0").join(ranges.filter("earlier is not null"), ["hash", "range"], "left")
+    return found.select("message_id", "level", F.coalesce("near", "earlier").alias("writer")).filter("writer is not null").distinct()
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` of all replies, from the columns ``message_id`` and ``parts``.
 
-    The parent wrote a unit at the lowest quote level that is found. Of several messages with that unit it is the
-    earliest, and always one before the reply, so links make no circle.
+    Every quoted unit proposes the last message before the reply that wrote it. The parent is one at the lowest quote
+    level that is found: that which holds most of what the reply quotes, its own quotes included, then the latest. It
+    always comes before the reply, so links make no circle.
     """
-    units = quotable(messages).select("message_id", F.inline("units"))
-    written = units.filter("level = 0").groupBy("hash").agg(F.min("message_id").alias("writer"))
-    found = units.filter("level > 0").join(written, "hash").filter("writer < message_id")
-    return found.groupBy("message_id").agg(F.min_by("writer", F.struct("level", "writer")).alias("parent_id"))
+    known = cut_lineage(quotable(messages))
+    writers = nearest_writers(known.select("message_id", F.inline("units")))
+    theirs = known.select(F.col("message_id").alias("writer"), F.transform("units", lambda u: F.xxhash64(u["level"], u["hash"])).alias("theirs"))
+    quoted = F.transform(F.filter("units", lambda u: u["level"] >= F.col("level")), lambda u: F.xxhash64(u["level"] - F.col("level"), u["hash"]))
+    held = writers.join(known, "message_id").withColumn("quoted", quoted).drop("units").join(theirs, "writer").select(
+        "message_id", "level", "writer", F.size(F.array_intersect("quoted", "theirs")).alias("held"))
+    return held.groupBy("message_id").agg(F.max_by("writer", F.struct(-F.col("level"), "held", "writer")).alias("parent_id"))
 
 
 def reply_depths(links: DataFrame) -> DataFrame:

@@ -140,3 +140,17 @@ def test_trimmed_and_interleaved_quotes_link(spark):
         (1, long), (2, "> Bring boots.\nI will."), (3, "> Who has the map\n> of the fell?\nI have."),
         (4, "> The tarn is frozen.\n> Bring boots.\n\nYes.\n\n> We leave at six.\n\nToo early."), (5, ">> We leave at six.\n> Too early.\nSeven, then."),
     ]) == {1: None, 2: 1, 3: 1, 4: 1, 5: 4}
+
+
+def test_shared_passages_link_within_their_conversation(spark):
+    # Messages made up for this test: conversations with the same short answers, one of them copied.
+    asked = {10: "Where is the tarn?", 20: "Who has the map?", 30: "Where is the tarn?"}
+    rows = [(i + k, text) for i, q in asked.items() for k, text in enumerate([q, f"> {q}\nNo idea.", f">> {q}\n> No idea.\nThanks!", "> Thanks!\nBye"])]
+    late = [(40, ">> Who has the map?\n> No idea.\nAsk the warden.")]
+    assert parents(spark, rows + late) == {i + k: i + k - 1 if k else None for i in asked for k in range(4)} | {40: 21}
+
+
+def test_a_passage_that_most_messages_share_finds_the_last_writer(spark):
+    units = spark.range(20000).select(F.col("id").alias("message_id"), F.when(F.col("id") % 5 == 0, 0).otherwise(1).alias("level"), F.lit(7).cast("bigint").alias("hash"))
+    found = quoted_replies.nearest_writers(units)
+    assert found.count() == 16000 and found.filter("writer != message_id - message_id % 5").isEmpty()
