@@ -1,9 +1,8 @@
 """Joins texts whose sets of five-word shingles overlap by a Jaccard similarity of at least 0.8.
 
-A MinHash LSH forest proposes candidates: every tree sorts the texts by their own minimum hashes, and texts that share
-a prefix in any tree meet. Prefixes start at the trees' full depth and are shortened until a pair at the threshold
-meets with the wanted probability. All pairs among texts that met, directly or through others, are then compared by
-their full shingle sets, block by block inside tasks, so that no pair is ever a row.
+MinHash bands propose candidates: texts that share all minimum hashes of a band meet. Bands are as long as they can be
+while a pair at the threshold meets with the wanted probability. All pairs among texts that met, directly or through
+others, are then compared by their full shingle sets, block by block inside tasks, so that no pair is ever a row.
 """
 
 from __future__ import annotations
