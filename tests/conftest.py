@@ -1,32 +1,13 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: the Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 import pytest
-from pyspark.sql import SparkSession
 
 from comparing import data_root
+from sessions import spark
 
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[8]").appName("tessera-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "8g")
-               .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("tessera.warehouse.dir", os.path.join(scratch, "tessera"))
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+__all__ = ["spark"]
 
 
 @pytest.fixture(scope="session")
