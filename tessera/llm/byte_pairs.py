@@ -33,7 +33,7 @@ _SPAN = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
 #: Characters that only some engines take for white space.
 _RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -‍    ⁠　﻿]")
 _MARKS = ".,;:!?"
-_HELD_SPANS = 200_000
+_HELD_SPANS = 150_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -41,15 +41,23 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class SpanCodes(dict):
-    """Encoded spans by text. Running text repeats its words, so most spans are looked up and not encoded."""
+    """Encoded spans by text. Running text repeats its words, so most spans are looked up and not encoded.
+
+    When it is full, the spans become the older generation; those that come up again move back from there.
+    """
 
     def __init__(self, encode: Callable[[str], list[int]]):
         super().__init__()
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, span: str) -> bytes:
         if len(self) >= _HELD_SPANS:
+            self.older = dict(self)
             self.clear()
+        if (codes := self.older.get(span)) is not None:
+            self[span] = codes
+            return codes
         if span[-1] in _MARKS and len(span) > 1 and span[-2].isalpha() and span[-2] < "\u0250":
             codes = self[span[:-1]] + self[span[-1]]  # letters and marks never share a pre-token
         else:

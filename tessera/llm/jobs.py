@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_pairs, decontamination, katz_model, language_id, near_duplicates, quality_rules, sharding, token_store, url_filter
+from tessera.llm import (
+    byte_pairs, decontamination, katz_model, language_id, lexical_search, near_duplicates, quality_rules, sharding, shared_passages, token_store, url_filter,
+)
 from tessera.llm.tables import read_table
 from tessera.session import run_folder
 
@@ -69,6 +71,21 @@ def document_token_store(spark: SparkSession, root: str) -> DataFrame:
     return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def document_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids, with repeated passages encoded once, and of the text that they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = shared_passages.encode_once(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary)
+    return shared_passages.decode_texts(encoded, vocabulary).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents whose terms fit each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every page's URL. The block list has all hosts of the pages whose name holds a blocked word."""
     pages = read_table(spark, root, "pages").select("page_id", "url")

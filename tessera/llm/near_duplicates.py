@@ -24,8 +24,8 @@ SIMILARITY = 0.8
 TREES = 32
 DEPTH = 8
 TARGET_RECALL = 0.9999
-#: Shingles of the texts in one block; two blocks are compared at a time.
-BLOCK_SHINGLES = 1 << 18
+#: Most shingles and texts in one block, by expectation; two blocks are compared at a time.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 18, 2048
 _CELLS = 1 << 22
 
 _SEEDS = np.random.default_rng(8).integers(0, 2**32, (2, TREES * DEPTH), dtype=np.uint32) | np.array([[0], [1]], np.uint32)
@@ -139,7 +139,8 @@ def compare_blocks(a: tuple[np.ndarray, np.ndarray, list[np.ndarray]], b: tuple[
 
 def _verify(members: DataFrame, similarity: float) -> DataFrame:
     """Compare all pairs inside every group. ``members``: group, node, copies, shingles."""
-    sizes = members.groupBy("group").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
+    fill = F.greatest(F.sum(F.octet_length("shingles")) / (8 * BLOCK_SHINGLES), F.count("*") / BLOCK_TEXTS)
+    sizes = members.groupBy("group").agg(F.ceil(fill).alias("blocks"))
     placed = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     pairs = placed.withColumn("other", other).select(
@@ -195,8 +196,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     met = nodes.select("node", F.explode("prefixes").alias("prefix"))
     shared = met.groupBy("prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    stars = met.join(shared, "prefix").filter("node != first").select(F.col("node").alias("source"), F.col("first").alias("target")).distinct()
-    stars = cut_lineage(stars)
+    # A text is linked to the least of the heads it met, and so is every other head, which joins all that met.
+    heads = met.join(shared, "prefix").groupBy("node").agg(F.collect_set("first").alias("heads"), F.min("first").alias("target"))
+    linked = heads.select(F.explode(F.array_append("heads", F.col("node"))).alias("source"), "target")
+    stars = cut_lineage(linked.filter("source != target").distinct())
     ends = stars.select(F.explode(F.array("source", "target")).alias("name")).distinct()
     groups = connected_components(ends, stars).select("node", F.col("component").alias("group"))
 

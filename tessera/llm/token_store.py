@@ -11,7 +11,6 @@ A store is a folder of two Parquet tables: ``segments``, each row a run of whole
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -19,10 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from tessera.llm.byte_pairs import SpanCodes
+from tessera.llm.tokenizer_files import encode
 
 BLOCK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
@@ -79,27 +76,6 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     return value
 
 
-@cache
-def _span_codes(tokenizer: str) -> SpanCodes:
-    loaded = Tokenizer.from_file(tokenizer)
-    loaded.encode_special_tokens = True
-    model, letters = loaded.model, _byte_letters()
-
-    def encode(text: str) -> list[int]:
-        word = text[1:] if text[:1] == " " else text
-        if word.isalpha() and max(word) < "\u0250":  # a single pre-token, which needs no splitting
-            return [t.id for t in model.tokenize(text.translate(letters))]
-        return loaded.encode(text, add_special_tokens=False).ids
-
-    return SpanCodes(encode)
-
-
-def _byte_letters() -> dict[int, str]:
-    """How a byte-level vocabulary writes the blank and the Latin letters."""
-    spelling = ByteLevel(add_prefix_space=False, use_regex=False)
-    return {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x250) if chr(c) == " " or chr(c).isalpha()}
-
-
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text") -> str:
     """Encode every whole text, end it with id 0 and write all ids in ascending order of ``key``.
 
@@ -109,7 +85,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_i
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, end = _span_codes(tokenizer), np.array([END_ID], "<u4").tobytes()
+        end = np.array([END_ID], "<u4").tobytes()
         part, number, first = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
         runs: list[bytes] = []
@@ -123,7 +99,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_i
         for batch in batches:
             for value, x in zip(batch.column(0), batch.column(1)):
                 keys.append(value.as_py())
-                runs.append(codes.of_text(x.as_py() or "") + end)
+                runs.append(encode(tokenizer, x.as_py() or "") + end)
                 held += len(runs[-1]) // 4
                 if held >= SEGMENT_TOKENS:
                     yield close()

@@ -27,6 +27,14 @@ def test_near_duplicates_find_every_link(docs, texts, monkeypatch, block):
     assert found == {i: (least[i], len(near[i])) for i in sets}
 
 
+def test_thousands_of_short_near_copies_are_one_class(spark):
+    # A letter of 40 words, made up for this test, of which each copy ends in a number of its own.
+    letter = " ".join(f"word{i}" for i in range(40))
+    docs = spark.range(5000).selectExpr("id as doc_id", f"concat('{letter} ', id) as text").repartition(4)
+    found = near_duplicates.near_duplicates(docs).groupBy("class_id", "n_links").count().collect()
+    assert [tuple(r) for r in found] == [(0, 4999, 5000)]
+
+
 def test_edited_benchmark_copies_are_found(spark, texts):
     item = "a kestrel hung above the silent quarry while four surveyors measured its northern wall with brass chains and cursed the rain"
     edited = item.replace("silent", "quiet").replace("four", "five old").replace("brass ", "").upper()
