@@ -207,9 +207,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         offered = und.join(labels, und["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
         proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = proposed.alias("p").join(proposed.alias("q"), F.col("p.label") == F.col("q.node"), "left").select(
-            F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label")))
-            .alias("label"))
+        # Few distinct labels stand for a large component, so their own labels are looked up once and broadcast at run time.
+        jumps = proposed.select("label").distinct().join(
+            proposed.select(F.col("node").alias("label"), F.col("label").alias("next")), "label")
+        hop = proposed.join(jumps, "label", "left").select("node", F.least("label", F.coalesce("next", "label")).alias("label"))
         hop = cut_lineage(hop)
         changed = hop.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")).limit(1).count()
