@@ -26,8 +26,9 @@ WINDOW_BYTES, CHUNK_BYTES = 32, 1024
 FILTER_BITS = 1 << 26
 
 _GEAR = np.random.default_rng(12).integers(0, 2**32, 256, dtype=np.uint32)
-_VISIBLE = np.zeros(256, bool)
-_VISIBLE[0x21:0x7F] = True
+#: 1 for white space, 2 for visible ASCII characters, 0 for all other bytes.
+_KIND = WHITE_SPACE.astype(np.uint8)
+_KIND[0x21:0x7F] = 2
 
 
 def rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -46,11 +47,12 @@ def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         return *np.zeros((3, 0), np.int64), data
     hit = rolling_hashes(data) < 2**32 // CHUNK_BYTES
     cuts = np.flatnonzero(hit[1:] & ~hit[:-1]) + 2
-    text = np.searchsorted(offsets, cuts, "right") - 1
-    cuts = cuts[cuts - offsets[np.minimum(text, len(offsets) - 1)] >= WINDOW_BYTES]
-    bounds = np.unique(np.concatenate([offsets, cuts]))
-    blank = np.flatnonzero(WHITE_SPACE[data[1:]] & _VISIBLE[data[:-1]]) + 1
-    safe = np.unique(np.concatenate([offsets, blank]))
+    cuts = cuts[cuts - offsets[np.searchsorted(offsets, cuts - 1, "right") - 1] >= WINDOW_BYTES]
+    bounds = np.union1d(offsets, cuts)
+    safe = np.zeros(len(data) + 1, bool)
+    safe[1:-1] = (_KIND[data[1:]] & 1) & (_KIND[data[:-1]] >> 1)
+    safe[offsets] = True
+    safe = np.flatnonzero(safe)
     start = safe[np.searchsorted(safe, bounds[:-1], "left")]
     end = safe[np.searchsorted(safe, bounds[1:], "right") - 1]
     some = start < end
