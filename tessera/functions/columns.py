@@ -59,3 +59,8 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
 def none_text(c: str | Column) -> Column:
     """Text of a value, with NULL written as 'None' the way the reporting layer prints it."""
     return F.coalesce(col_(c).cast("string"), F.lit("None"))
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from the start of 1970 to a timestamp without zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tessera.functions.columns import first_match
+from tessera.functions.columns import epoch_micros, first_match
 from tessera.operators import errors as er
 from tessera.operators.ticks import bucket_start, interval_micros
-from tessera.plans.errors import ERROR_PATTERNS_SQL, ERROR_RECORDS_SQL, error_records_sql
+from tessera.plans.errors import ERROR_PATTERNS_SQL, error_records_sql, severity_sql
 from tessera.sources.schemas import ERROR_EVENTS
 from tessera.streaming.tables import EpochLog, KeyedTable, keyed_join, run_available
 
@@ -227,45 +227,49 @@ def window_starts(records: DataFrame, slide: str, length: str) -> DataFrame:
             .filter((span >= 0) & (span < size)))
 
 
-def rate_batch(spark: SparkSession, out: str, slide: str = "5 minutes", length: str = "1 hour",
-               lateness: str = "1 hour", limits: dict[str, int] | None = None):
-    limits = limits or er.RATE_LIMITS
-    records = record_table(spark, out)
-    rates = KeyedTable(spark, f"{out}/error_rates", ["window_start", "severity"], RATE_SCHEMA)
-    outbox = EpochLog(spark, f"{out}/error_rate_alerts", RATE_SCHEMA)
-    late_us = interval_micros(lateness)
-    limit_of = F.create_map(*[x for s, n in limits.items() for x in (F.lit(s), F.lit(int(n)).cast("bigint"))])
+def error_rates(events: DataFrame, slide: str, length: str, lateness: str) -> DataFrame:
+    """Running count of distinct errors per window and severity over a stream of events in ingestion order.
 
-    def counted(df: DataFrame, sign: int) -> DataFrame:
-        on_time = df.filter(F.timestamp_diff("MICROSECOND", "logged_at", "ingested_at") <= late_us)
-        return window_starts(on_time, slide, length).select("window_start", "severity", F.lit(sign).alias("d"))
+    Events ingested more than ``lateness`` after they were logged don't count. No event can reach a window once one
+    that starts ``lateness`` and ``length`` later is known, so Spark then drops the window's state.
+    """
+    late, keep = interval_micros(lateness), interval_micros(lateness) + interval_micros(length)
+    on_time = er.normalise(events).filter(epoch_micros("ingested_at") - epoch_micros("logged_at") <= late)
+    placed = window_starts(on_time.select("error_id", "severity", "logged_at"), slide, length)
+    timed = placed.select("error_id", "severity", F.timestamp_micros(epoch_micros("window_start")).alias("window"))
+    once = timed.withWatermark("window", f"{keep} microseconds").dropDuplicates(["error_id", "severity", "window"])
+    return once.groupBy("window", "severity").agg(F.count("error_id").alias("count"))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        prev, changed = merge_records(records, er.normalise(batch), epoch)
-        delta = (counted(changed, 1).unionByName(counted(prev, -1)).groupBy("window_start", "severity")
-                 .agg(F.sum("d").alias("d")).filter(F.col("d") != 0))
-        old = rates.rows_for(delta, epoch)
-        now = (delta.join(old, ["window_start", "severity"], "left")
-               .select("window_start", "severity", (F.coalesce("count", F.lit(0)) + F.col("d")).cast("bigint")
-                       .alias("count"))
-               .withColumn("breach", F.coalesce(F.col("count") >= F.element_at(limit_of, F.col("severity")),
-                                                F.lit(False)))
-               .persist(StorageLevel.MEMORY_AND_DISK))
-        rates.write(epoch, now.filter(F.col("count") > 0), deletes=now.filter(F.col("count") <= 0))
-        seen = outbox.read(before=epoch).select("window_start", "severity")
-        outbox.append(epoch, now.filter("breach").join(seen, ["window_start", "severity"], "left_anti"))
-        for df in (prev, changed, now):
-            df.unpersist()
+
+def rate_batch(spark: SparkSession, out: str, limits: dict[str, int] | None = None):
+    rates = KeyedTable(spark, f"{out}/error_rates", ["window_start", "severity"], RATE_SCHEMA)
+    outbox = EpochLog(spark, f"{out}/error_rate_alerts", RATE_SCHEMA)
+    limit_of = F.create_map(*[x for s, n in (limits or er.RATE_LIMITS).items() for x in (F.lit(s), F.lit(int(n)).cast("bigint"))])
+
+    def handle(changed: DataFrame, epoch: int) -> None:
+        breach = F.coalesce(F.col("count") >= F.element_at(limit_of, F.col("severity")), F.lit(False))
+        start = F.timestamp_add("MICROSECOND", F.unix_micros("window"), F.lit("1970-01-01").cast("timestamp_ntz"))
+        now = changed.select(start.alias("window_start"), "severity", "count", breach.alias("breach")).persist(StorageLevel.MEMORY_AND_DISK)
+        rates.write(epoch, now)
+        # Only alerts as young as the oldest window that changed can repeat.
+        oldest = now.agg(F.min("window_start")).first()[0]
+        if oldest is not None:
+            sent = outbox.read(before=epoch).filter(F.col("window_start") >= F.lit(oldest)).select("window_start", "severity")
+            outbox.append(epoch, now.filter("breach").join(sent, ["window_start", "severity"], "left_anti"))
+        now.unpersist()
 
     return handle, rates
 
 
-def stream_error_rates(spark: SparkSession, landing: str, out: str, files_per_trigger: int = 1,
-                       **params) -> DataFrame:
-    """Hourly counts per severity after the last landed file; first breaches go to ``error_rate_alerts``."""
-    handle, rates = rate_batch(spark, out, **params)
-    run_available(event_stream(spark, landing, files_per_trigger), f"{out}/_checkpoints/stream_error_rates",
-                  handle)
+def stream_error_rates(spark: SparkSession, landing: str, out: str, files_per_trigger: int = 1, slide: str = "5 minutes",
+                       length: str = "1 hour", lateness: str = "1 hour", limits: dict[str, int] | None = None) -> DataFrame:
+    """Hourly counts per severity after the last landed file; first breaches go to ``error_rate_alerts``.
+
+    Counts only grow: neither a late event nor a later write of an error takes anything back.
+    """
+    handle, rates = rate_batch(spark, out, limits)
+    run_available(error_rates(event_stream(spark, landing, files_per_trigger), slide, length, lateness),
+                  f"{out}/_checkpoints/stream_error_rates", handle, output_mode="update")
     return rates.current()
 
 
@@ -282,14 +286,14 @@ def _rates_sql(slide_minutes: int = 5, length_minutes: int = 60, lateness_minute
     limits = " ".join(f"when '{s}' then {n}" for s, n in er.RATE_LIMITS.items())
     n = -(-length_minutes // slide_minutes)
     return f"""
-with r as ({ERROR_RECORDS_SQL}),
-ok as (select * from r where ingested_at - logged_at <= to_minutes({lateness_minutes})),
-w as (select severity, logged_at,
+with ok as (select error_id, logged_at, coalesce(severity, {severity_sql('error_type')}) as severity
+            from error_events where ingested_at - logged_at <= to_minutes({lateness_minutes})),
+w as (select error_id, severity, logged_at,
              time_bucket(to_minutes({slide_minutes}), logged_at) - to_minutes(cast({slide_minutes} * k as bigint))
                  as window_start
       from ok cross join range({n}) t(k))
-select window_start, severity, count(*) as count,
-       coalesce(count(*) >= case severity {limits} end, false) as breach
+select window_start, severity, count(distinct error_id) as count,
+       coalesce(count(distinct error_id) >= case severity {limits} end, false) as breach
 from w where logged_at >= window_start and logged_at < window_start + to_minutes({length_minutes})
 group by window_start, severity
 """

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.sources.store import list_subfolders
 
@@ -138,17 +139,21 @@ class EpochLog:
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
-                  output_mode: str = "append", name: str | None = None) -> None:
+                  output_mode: str = "append", name: str | None = None, path: str | None = None) -> StreamingQuery:
     """Process everything landed so far in micro-batches, then stop; progress lives in ``checkpoint``.
 
-    Running it again later resumes from the checkpoint and only sees what landed since.
+    Running it again later resumes from the checkpoint and only sees what landed since. Rows go to ``handler``, or
+    as Parquet files to ``path``. Returns the ended query, which knows its progress.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     if handler is not None:
         writer = writer.foreachBatch(handler)
+    if path is not None:
+        writer = writer.format("parquet").option("path", path)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query

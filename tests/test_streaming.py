@@ -17,6 +17,7 @@ from tessera.operators import monitor as mon
 from tessera.operators import bars as bm
 from tessera.operators.ticks import resample_ticks
 from tessera.sources.schemas import BARS, ERROR_EVENTS, TICKS
+from tessera.streaming import contexts as sc
 from tessera.streaming import errors as se
 from tessera.streaming import market as sm
 from tessera.streaming import ticks as st
@@ -108,16 +109,46 @@ def test_error_patterns_and_notifications(spark):
     assert len(emitted) == len(set(emitted))
 
 
-def test_error_rates_retract_late_rewrites(spark):
+def test_error_rates_only_grow(spark):
     got, out, events = _run_twice(spark, se.stream_error_rates)
-    records = er.error_records(events)
-    on_time = records.filter(F.timestamp_diff("MICROSECOND", "logged_at", "ingested_at") <= 3_600_000_000)
+    on_time = er.normalise(events).filter(F.timestamp_diff("MICROSECOND", "logged_at", "ingested_at") <= 3_600_000_000)
     want = (se.window_starts(on_time, "5 minutes", "1 hour").groupBy("window_start", "severity")
-            .agg(F.count(F.lit(1)).alias("count")))
+            .agg(F.count_distinct("error_id").alias("count")))
     assert rows_of(got.select("window_start", "severity", "count")) == rows_of(want)
+    # E0 to E6 and L1 were logged from 10:00 to 10:06; the resolution of E3, written two days later, takes nothing back.
+    assert got.filter(F.col("window_start") == t(0)).filter("severity = 'medium'").first()["count"] == 8
     assert got.filter("breach").count() == 0
 
 
+def test_breaches_are_sent_once_and_old_windows_leave_the_state(spark):
+    landing, out = folders()
+    days = [[_event(f"{d}-{i}", t(i) + dt.timedelta(days=d), "high", None, "KeyError", "x", t(i, 1) + dt.timedelta(days=d)) for i in range(4)] for d in range(4)]
+    for n, rows in enumerate(days):
+        land(spark, rows, ERROR_EVENTS, landing, n)
+        handle, rates = se.rate_batch(spark, out, {"high": 3})
+        query = se.run_available(se.error_rates(se.event_stream(spark, landing), "5 minutes", "1 hour", "1 hour"), f"{out}/_checkpoints/rates", handle, "update")
+        held = max(state.numRowsTotal for state in query.lastProgress.stateOperators)
+    alerts = spark.read.parquet(f"{out}/error_rate_alerts").select("window_start", "severity").collect()
+    assert len(alerts) == len(set(alerts)) == rates.current().filter("breach").count() == 4 * 12
+    assert held <= 4 * 12  # the last day's alone
+
+
+def test_error_contexts_follow_later_writes(spark):
+    landing, out = folders()
+    first, second = _events()
+    context = lambda event, component, operation, **other: (*event[:7], ("u", "s", "r", component, operation, "prod", "1"), *event[8:])
+    second += [context(_event("E0", t(0), None, None, "ValueError", "bad data row", t(30)), "web", None),
+               context(_event("H1", t(10), "high", "network", "KeyError", "timeout", t(31)), "web", "read"),
+               context(_event("E1", t(1), None, None, "ValueError", "bad data row", t(0)), "older", "write")]
+    third = [context(_event("E0", t(0), None, None, "ValueError", "bad data row", t(40)), "web", "read"), second[-2]]
+    for n, rows in enumerate((first, second, third)):
+        land(spark, rows, ERROR_EVENTS, landing, n)
+        got = sc.stream_error_contexts(spark, landing, out)
+    events = spark.createDataFrame(first + second + third, ERROR_EVENTS)
+    assert rows_of(got) == rows_of(er.error_contexts(er.error_records(events)).select(*got.columns))
+    assert {r.pattern for r in got.collect()} >= {"network_KeyError"} and got.filter("pattern = 'network_TimeoutError'").isEmpty()
+
+
 def _bar(sym, day, close, volume, fetched):
     d = dt.date(2025, 10, 1) + dt.timedelta(days=day)
     return (sym, d, close, close + 1, close - 1, close, close, volume, fetched)
