@@ -9,7 +9,7 @@ adaptive execution splits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import none_text
@@ -142,6 +142,14 @@ def full_lineage(edges: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataF
                          "upstream_edges", "downstream_edges")
 
 
+#: A change to a node has a high or medium impact if more other nodes than this depend on it.
+HIGH_IMPACT, MEDIUM_IMPACT = 5, 2
+
+
+def impact_level(affected: Column) -> Column:
+    return F.when(affected > HIGH_IMPACT, "high").when(affected > MEDIUM_IMPACT, "medium").otherwise("low")
+
+
 def impact_analysis(edges: DataFrame, nodes: DataFrame, transforms: DataFrame, starts: DataFrame) -> DataFrame:
     s = _starts(starts, nodes)
     down = reachable(edges, s).groupBy("start").agg(F.array_sort(F.collect_list("node")).alias("affected"))
@@ -151,8 +159,7 @@ def impact_analysis(edges: DataFrame, nodes: DataFrame, transforms: DataFrame, s
     out = s.join(down, "start", "left").join(readers, "start", "left").select(
         "start", F.coalesce("affected", empty).alias("affected"),
         F.coalesce("affected_transformations", empty).alias("affected_transformations"))
-    n = F.size("affected")
-    return out.withColumn("impact_level", F.when(n > 5, "high").when(n > 2, "medium").otherwise("low"))
+    return out.withColumn("impact_level", impact_level(F.size("affected")))
 
 
 # ---- graph measures --------------------------------------------------------------------------------------
