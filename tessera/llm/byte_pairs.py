@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable
 from functools import cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,49 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
 
-#: Spans that start at white space and end before the next; no pre-token reaches across their ends.
-_SPAN = re.compile(r"[ \t\n\v\f\r]*[^ \t\n\v\f\r]+|[ \t\n\v\f\r]+")
 #: Characters that only some engines take for white space.
 _RARE_BLANK = re.compile(r"[\x1c-\x1f\x85\xa0 ᠎ -‍    ⁠　﻿]")
-_MARKS = ".,;:!?"
-_HELD_SPANS = 150_000
-
-
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
-class SpanCodes(dict):
-    """Encoded spans by text. Running text repeats its words, so most spans are looked up and not encoded.
-
-    When it is full, the spans become the older generation; those that come up again move back from there.
-    """
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        super().__init__()
-        self.encode = encode
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, span: str) -> bytes:
-        if len(self) >= _HELD_SPANS:
-            self.older = dict(self)
-            self.clear()
-        if (codes := self.older.get(span)) is not None:
-            self[span] = codes
-            return codes
-        if span[-1] in _MARKS and len(span) > 1 and span[-2].isalpha() and span[-2] < "\u0250":
-            codes = self[span[:-1]] + self[span[-1]]  # letters and marks never share a pre-token
-        else:
-            codes = _packed(self.encode(span))
-        if len(span) < 40:
-            self[span] = codes
-        return codes
-
-    def of_text(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers, equal to encoding it in one go."""
-        if _RARE_BLANK.search(text):
-            return _packed(self.encode(text))
-        return b"".join(map(self.__getitem__, _SPAN.findall(text)))
 
 
 @cache
@@ -84,11 +41,6 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
 
 
-@cache
-def _span_codes(path: str) -> SpanCodes:
-    return SpanCodes(load_encoding(path).encode_ordinary)
-
-
 @cache
 def _token_bytes(path: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(path).items()}
@@ -150,8 +102,8 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text", chunk: int = C
     """
 
     def ids_of(texts: pa.Array) -> pa.Array:
-        codes = _span_codes(ranks)
-        return pa.array([codes.of_text(x or "") for x in texts.to_pylist()], pa.binary())
+        encoding = load_encoding(ranks)
+        return pa.array([np.array(encoding.encode_ordinary(x or ""), "<u4").tobytes() for x in texts.to_pylist()], pa.binary())
 
     @F.arrow_udf("binary")
     def encode(column: pa.Array) -> pa.Array:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import random
 
 import numpy as np
 import pytest
@@ -24,15 +23,6 @@ def test_encoding_equals_the_library_and_decodes(docs, texts, tokenizers, chunk,
         assert found[i].decoded.decode() == (text or "")
 
 
-def test_spans_join_like_the_whole(tokenizers):
-    library = byte_pairs.load_encoding(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
-    spans, rng = byte_pairs.SpanCodes(library.encode_ordinary), random.Random(2)
-    parts = ["a", "é.", "'ll", " ", "  ", "\n", "'s", "1", "!", ".", ",", "...", "\x1c", "\x85", "\xa0", "中文", "<|endoftext|>"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 20)))
-        assert np.frombuffer(spans.of_text(text), "<u4").tolist() == library.encode_ordinary(text), repr(text)
-
-
 def test_token_store_round_trip_and_random_access(spark, docs, texts, tokenizers, tmp_path):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
