@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import none_text
+from tessera.operators.loops import find_loops
 from tessera.session import cut_lineage
 
 NODE_COLUMNS = ["name", "node_type", "schema_name", "table_name", "description", "owner", "tags", "columns",
@@ -227,32 +228,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.select("node", F.col("label").alias("component"))
 
 
-def cycle_core(edges: DataFrame) -> DataFrame:
-    """Edges left after repeatedly removing nodes without incoming or without outgoing edges."""
-    e = cut_lineage(edges.select("source", "target").filter(F.col("source") != F.col("target")).distinct())
-    while True:
-        has_in = e.select(F.col("target").alias("n")).distinct()
-        has_out = e.select(F.col("source").alias("n")).distinct()
-        live = has_in.join(has_out, "n")
-        kept = (e.join(live.withColumnRenamed("n", "source"), "source", "left_semi")
-                .join(live.withColumnRenamed("n", "target"), "target", "left_semi").select("source", "target"))
-        kept = cut_lineage(kept)
-        if kept.count() == e.count():
-            return kept
-        e = kept
-
-
 def find_cycles(edges: DataFrame, max_len: int | None = None) -> DataFrame:
     """Every elementary directed cycle, rotated to start at its smallest node name; self-loops included.
 
     Paths grow from each cycle's smallest node and only through larger names, so each cycle is found
-    exactly once; a path closes when an edge leads back to its start.
+    exactly once; a path closes when an edge leads back to its start. Edges between different loops are left out, so a
+    path never leaves the nodes from which it can come back.
     """
     spark = edges.sparkSession
     loops = (edges.filter(F.col("source") == F.col("target")).select("source").distinct()
              .select(F.array("source").alias("nodes"), F.lit(1).alias("length")))
     found = [loops] if max_len is None or max_len >= 1 else []
-    core = cycle_core(edges)
+    loops = cut_lineage(find_loops(edges))
+    ends = [loops.select(F.col("node").alias(end), "loop") for end in ("source", "target")]
+    core = cut_lineage(edges.select("source", "target").filter("source != target").distinct()
+                       .join(ends[0], "source").join(ends[1], ["target", "loop"]).select("source", "target"))
     paths = cut_lineage(core.filter(F.col("target") > F.col("source")).select(
         F.col("source").alias("start"), F.col("target").alias("last"), F.array("source", "target").alias("nodes")))
     length = 2

@@ -9,7 +9,7 @@ from tessera.operators import alerts as al
 from tessera.operators import errors as er
 from tessera.operators import monitor as mon
 from tessera.operators import quality as dq
-from tessera.plans.market import ALERT_OUTBOX, MARKET_AS_OF, bars, market_monitor_run, run_name
+from tessera.plans.market import ALERT_OUTBOX, LAST_SLOT, MARKET_AS_OF, bars, market_monitor_run, run_name
 from tessera.session import cut_lineage, warehouse_dir
 from tessera.sources import store
 from tessera.sources.tables import read_source
@@ -79,7 +79,7 @@ def deliver_stored_alerts(spark: SparkSession, as_of: str = MARKET_AS_OF, channe
     return spark.read.parquet(store.publish(al.market_messages(routed, raised), f"{base}/alert_receipts", run_name(as_of)))
 
 
-def deliver_market_alerts(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF, period: str = "1mo", channels: list[str] | None = None,
+def deliver_market_alerts(spark: SparkSession, root: str, as_of: str = LAST_SLOT, period: str = "1mo", channels: list[str] | None = None,
                           recipients: dict[str, str] | None = None, warehouse: str | None = None) -> DataFrame:
     """Run the market monitor for ``as_of`` and deliver the alerts that this run raised, and no others."""
     market_monitor_run(spark, root, as_of, period, warehouse)

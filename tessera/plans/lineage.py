@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import lineage as ln
+from tessera.operators import loops
 from tessera.session import warehouse_dir
 from tessera.sources import files, store
 from tessera.sources.schemas import LINEAGE_EDGES, LINEAGE_NODES, LINEAGE_TRANSFORMS
@@ -134,6 +135,11 @@ def lineage_scan(spark: SparkSession, root: str, as_of: str = SCAN_AS_OF, wareho
     return new_e.select("source", "target", "relationship_type")
 
 
+def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which all tables can be rebuilt, and those that can't because they wait on each other."""
+    return loops.refresh_plan(*graph(spark, root))
+
+
 def lineage_export(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Save current nodes, edges and transformations as JSON and reload them with declared schemas."""
     out = f"{warehouse or warehouse_dir(spark)}/lineage_export/{store._stamp()}"

@@ -17,12 +17,11 @@ from tessera.operators import task_runs
 from tessera.plans import alerts as alert_jobs
 from tessera.plans import market as market_jobs
 from tessera.plans import quality as quality_jobs
+from tessera.plans.market import LAST_SLOT
 from tessera.sources.tables import read_source
 
 RUN_HOURS = (9, 15)
 ARCHIVE_DAYS = 30
-# The most recent scheduled slot of the landed bar history (Wednesday 2025-12-31, 15:00).
-LAST_SLOT = "2025-12-31 15:00:00"
 
 
 def is_scheduled(ts: datetime) -> bool:
