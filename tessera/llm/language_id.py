@@ -103,12 +103,12 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
     rows = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull()).select(F.col(language).alias("lang"), F.col(text).alias("text"))
     counts = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = counts.withColumn("place", F.row_number().over(order) - 1).filter(F.col("place") < size).collect()
+    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= size).collect()
     languages = tuple(sorted({r.lang for r in top}))
     grams = np.array(sorted({r.gram for r in top}), np.int64)
     places = np.full((len(grams), len(languages)), size, np.int64)
     for r in top:
-        places[np.searchsorted(grams, r.gram), languages.index(r.lang)] = r.place
+        places[np.searchsorted(grams, r.gram), languages.index(r.lang)] = r.rank - 1
     return Profiles(languages, grams, places)
 
 

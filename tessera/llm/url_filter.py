@@ -48,15 +48,15 @@ class FilterCascade:
 
 
 def _hashes(key: Column) -> list[Column]:
-    return [F.xxhash64(key).alias("one"), F.xxhash64(key, F.lit(1)).alias("two")]
+    return [F.xxhash64(key).alias("one"), F.xxhash64(F.lit(1), key).alias("two")]
 
 
-def _passed(cascade: FilterCascade) -> Column:
+def _passed(cascade: FilterCascade, *hashes: Column) -> Column:
     @F.arrow_udf("bigint")
     def passed(one: pa.Array, two: pa.Array) -> pa.Array:
         return pa.array(cascade.passed(one.to_numpy().view(np.uint64), two.to_numpy().view(np.uint64)))
 
-    return passed("one", "two")
+    return passed(*hashes)
 
 
 def filter_bits(n: int, mistakes: float) -> tuple[int, int]:
@@ -79,7 +79,7 @@ def build_cascade(universe: DataFrame, max_bytes: int = MAX_BYTES) -> FilterCasc
     cascade = FilterCascade()
     while True:
         level = len(cascade.filters)
-        members = keys.filter(F.col("listed") == (level % 2 == 0)).filter(_passed(cascade) == level)
+        members = keys.filter(F.col("listed") == (level % 2 == 0)).filter(_passed(cascade, F.col("one"), F.col("two")) == level)
         n = members.count()
         if not n:
             return cascade
@@ -113,9 +113,7 @@ def flag_listed(rows: DataFrame, key: str, listed: DataFrame, flag: str = "liste
     if cascade is None:
         joined = rows.join(known.select(F.col("key").alias("_key"), F.col("listed").alias(flag)), F.col(key) == F.col("_key"), "left")
         return joined.drop("_key").fillna(False, [flag])
-    hashed = rows.withColumns({"one": _hashes(F.col(key))[0], "two": _hashes(F.col(key))[1]})
-    is_listed = F.col(key).isNotNull() & (_passed(cascade) % 2 == 1)
-    return hashed.withColumn(flag, is_listed).select(*rows.columns, flag)
+    return rows.withColumn(flag, F.col(key).isNotNull() & (_passed(cascade, *_hashes(F.col(key))) % 2 == 1))
 
 
 def split_url(url: Column) -> tuple[Column, Column]:

@@ -56,7 +56,7 @@ def test_listed_keys_are_told_exactly(spark, max_bytes):
     listed = {f"host{i}" for i in range(0, 3000, 7)} | {"elsewhere", ""}
     found = url_filter.flag_listed(rows, "host", spark.createDataFrame([(k,) for k in [*listed, "host0"]], "h string"), max_bytes=max_bytes).collect()
     assert Counter(r.host for r in found) == Counter(keys)
-    assert all(r.listed == (r.host in listed) for r in found)
+    assert all(r.listed == (r.host in listed) and r.one == 1 for r in found)
 
 
 def test_longest_url_rule_decides(spark):
