@@ -116,6 +116,15 @@ class Items:
         seeds = np.sort(order[place < PART_SEEDS])
         return Items(self.ids, self.words, self.grams[seeds], self.item[seeds], self.part[seeds])
 
+    def within_reach(self, chosen: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Which of the chosen items could score ``MIN_SCORE`` in a text, given how many of their words it has at all."""
+        words = [self.words[i] for i in chosen]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        known, words = np.unique(text), np.concatenate(words)
+        place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        shared = np.add.reduceat((known[place] == words).astype(np.int64), np.cumsum(sizes) - sizes)
+        return shared >= MIN_SCORE * sizes
+
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment of two word sequences: its score, and the ends (exclusive) in ``item`` and ``text``.
@@ -140,8 +149,29 @@ def _stretches(at: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
         yield int(part[0]) - reach, int(part[-1]) + reach + SEED_WORDS
 
 
+def _reach(sought: np.ndarray) -> int:
+    """How many words before and after a hit can belong to a copy of an item."""
+    return len(sought) + len(sought) // 2
+
+
+def _likely(items: Items, words: Words, hashes: np.ndarray, text, item, place, starts, ends) -> Iterator[tuple[int, int]]:
+    """The runs of hits, each of one text and item, around which the text has enough of the item's words."""
+    runs = np.flatnonzero(np.diff(text[starts], prepend=-1)) if len(starts) else []
+    for first, last in zip(runs, [*runs[1:], len(starts)]):
+        t, chosen = int(text[starts[first]]), item[starts[first:last]]
+        reach = max(_reach(items.words[i]) for i in chosen)
+        around = _stretches(np.unique(place[starts[first] : ends[last - 1]]), reach)
+        near = np.concatenate([hashes[max(a, int(words.first[t])) : min(b, int(words.first[t + 1]))] for a, b in around])
+        likely = np.flatnonzero(items.within_reach(chosen, near)) + first
+        yield from zip(starts[likely], ends[likely])
+
+
 def _copies(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float, str]]:
-    """Copies in a run of texts: text, item, score and the passage."""
+    """Copies in a run of texts: text, item, score and the passage.
+
+    Items that share an opening meet in every document that has it. One count of common words for all of them leaves
+    those that can be copies, and only these are aligned.
+    """
     words, hashes = plain_words(texts)
     grams, at = windows(words, hashes, SEED_WORDS)
     low, high = np.searchsorted(items.grams, grams, "left"), np.searchsorted(items.grams, grams, "right")
@@ -153,12 +183,15 @@ def _copies(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float, st
     order = np.lexsort((place, item, text))
     text, item, place = text[order], item[order], place[order]
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)])) if len(order) else []
+    ends = np.append(starts[1:], len(order)) if len(order) else []
     data = texts.to_pylist() if len(order) else []
-    for start, end in zip(starts, [*starts[1:], len(order)]):
+    for start, end in _likely(items, words, hashes, text, item, place, starts, ends):
         t, i = int(text[start]), int(item[start])
         sought, found = items.words[i], (0.0, 0, 0)
-        for a, b in _stretches(place[start:end], len(sought) + len(sought) // 2):
+        for a, b in _stretches(place[start:end], _reach(sought)):
             a, b = max(a, int(words.first[t])), min(b, int(words.first[t + 1]))
+            if not items.within_reach(np.array([i]), hashes[a:b])[0]:
+                continue
             score, to_item, to_text = align(sought, hashes[a:b])
             if score > found[0]:
                 _, _, back = align(sought[:to_item][::-1], hashes[a : a + to_text][::-1])

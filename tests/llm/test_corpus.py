@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +60,25 @@ def test_an_edited_copy_is_found_where_the_corpus_has_no_other(spark, texts):
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(100, 1, 0.75)]
 
 
+def test_items_with_one_opening_are_aligned_only_where_they_can_match(monkeypatch):
+    # Items with one opening sentence, and texts that hold it alone or with an edited item; all made up for this test.
+    rng = random.Random(5)
+    opening = "read the passage below and then choose the best answer"
+    endings = [[f"w{rng.randrange(3000)}" for _ in range(25)] for _ in range(2000)]
+    items = decontamination.Items.of([(i, " ".join([opening, *e])) for i, e in enumerate(endings)])
+    edited = [" ".join([opening, *(w if rng.random() > 0.2 else "new" for w in endings[i])]) for i in range(0, 2000, 200)]
+    texts = pa.array([f"before {x} after" for x in [*edited, opening, opening + " of all"]])
+    words, hashes = decontamination.plain_words(texts)
+    spans = [hashes[a:b] for a, b in zip(words.first, words.first[1:])]
+    grams = Counter(decontamination.windows(words, hashes, 3)[0].view("int64").tolist())
+    align, calls = decontamination.align, []
+    wanted = {(t, i) for t in range(0, 12, 3) for i in range(len(items.ids)) if align(items.words[i], spans[t])[0] >= decontamination.MIN_SCORE}
+    monkeypatch.setattr(decontamination, "align", lambda *x: calls.append(1) or align(*x))
+    found = {(t, i) for t, i, _, _ in decontamination._copies(texts, items.rarest(grams))}
+    assert {x for x in found if x[0] % 3 == 0} == wanted and {(t, 200 * t) for t in range(10)} <= found
+    assert len(calls) < 100
+
+
 def test_copies_are_found_in_every_script(spark):
     # Items and copies are made up for this test.
     pairs = [
