@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import lineage as ln
 from tessera.operators import loops
+from tessera.operators import reach
 from tessera.session import warehouse_dir
 from tessera.sources import files, store
 from tessera.sources.schemas import LINEAGE_EDGES, LINEAGE_NODES, LINEAGE_TRANSFORMS
@@ -140,6 +141,11 @@ def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
     return loops.refresh_plan(*graph(spark, root))
 
 
+def lineage_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many nodes lie upstream and downstream of every node."""
+    return reach.lineage_reach(*graph(spark, root))
+
+
 def lineage_export(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Save current nodes, edges and transformations as JSON and reload them with declared schemas."""
     out = f"{warehouse or warehouse_dir(spark)}/lineage_export/{store._stamp()}"

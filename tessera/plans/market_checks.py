@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import backtest
 from tessera.operators import bar_checks
 from tessera.operators import bars as bm
+from tessera.operators import risk
 from tessera.plans import market as market_jobs
 from tessera.plans.quality import next_run_id
 from tessera.session import warehouse_dir
@@ -35,3 +36,11 @@ def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forward returns after every trading signal, trend and RSI label of the performance fact."""
     staged = bm.stg_bars(market_jobs.bars(spark, root), market_jobs.MARKET_AS_OF)
     return backtest.signal_backtest(bm.fct_performance(staged, market_jobs.MARKET_AS_OF))
+
+
+def market_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk figures of every symbol over its whole price history."""
+    return risk.market_risk(market_jobs.bars(spark, root))
+
+
+MARKET_RISK_SQL = risk.MARKET_RISK_SQL_TEMPLATE.format(bars=bm.LOAD_BARS_SQL)

@@ -8,6 +8,7 @@ import pytest
 
 from comparing import data_root
 from tessera.operators import lineage as ln
+from tessera.operators import reach
 from tessera.plans import lineage as jobs
 
 
@@ -113,3 +114,21 @@ def test_impact_matches_reach_and_direct_readers(spark, graph):
         assert list(got[x].affected_transformations) == direct
         level = "high" if len(affected) > 5 else "medium" if len(affected) > 2 else "low"
         assert got[x].impact_level == level
+
+
+def test_reach_counts_match_a_search(graph):
+    n, e, names, pairs = graph
+    back = [(b, a) for a, b in pairs]
+    want = {x: (len(brute_reach(back, x)), len(brute_reach(pairs, x))) for x in names}
+    assert {r.node: (r.upstream, r.downstream) for r in reach.lineage_reach(n, e).collect()} == want
+
+
+def test_reach_is_estimated_beyond_the_kept_hashes(spark):
+    # A chain of three nodes before a loop of two, from which 30000 others hang; made up for this test.
+    edges = spark.range(30000).selectExpr("if(id % 2 = 0, 'x', 'y') as source", "concat('leaf ', id) as target").unionByName(
+        spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "x"), ("x", "y"), ("y", "x"), ("c", "c")], "source string, target string"))
+    nodes = edges.selectExpr("explode(array(source, target)) as name").distinct().unionByName(spark.createDataFrame([("alone",)], "name string"))
+    found = {r.node: (r.upstream, r.downstream) for r in reach.lineage_reach(nodes, edges).filter("node not like 'leaf %' or node in ('leaf 0', 'leaf 1')").collect()}
+    assert {k: v[0] for k, v in found.items()} == {"alone": 0, "a": 0, "b": 1, "c": 2, "x": 4, "y": 4, "leaf 0": 5, "leaf 1": 5}
+    assert found["alone"][1] == found["leaf 0"][1] == 0
+    assert all(abs(found[k][1] / 30001 - 1) < 0.15 for k in "abcxy")

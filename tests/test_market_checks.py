@@ -10,6 +10,7 @@ import pytest
 from comparing import assert_matches_sql, data_root, duck_for
 from tessera.operators import backtest
 from tessera.operators import bar_checks
+from tessera.operators import risk
 from tessera.operators import task_runs as tr
 from tessera.plans import market as market_jobs
 from tessera.plans import market_checks as jobs
@@ -78,3 +79,25 @@ def test_outcomes_of_made_up_runs(spark):
 def test_run_summary_matches_sql(spark, folder):
     root = data_root(folder)
     assert_matches_sql(schedule_jobs.schedule_run_summary(spark, root), duck_for(root), tr.SCHEDULE_RUN_SUMMARY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_risk_matches_sql(spark, folder):
+    root = data_root(folder)
+    assert_matches_sql(jobs.market_risk(spark, root), duck_for(root), jobs.MARKET_RISK_SQL)
+
+
+def test_risk_of_made_up_prices(spark):
+    closes = {"up": [100.0, 110.0, 99.0, None, 118.8], "flat": [5.0, 5.0, 5.0, None, 5.0], "short": [1.0, 2.0], "faulty": [float("nan"), -1.0, 0.0]}
+    rows = [(s, dt.date(2025, 3, 3 + i), c) for s, prices in closes.items() for i, c in enumerate(prices)]
+    found = {r.symbol: r for r in risk.market_risk(spark.createDataFrame(rows, "symbol string, trading_date date, close_price double")).collect()}
+    assert found.keys() == {"up", "flat"}
+    # Returns of the market: (0.1 + 0 + 1) / 3, (-0.1 + 0) / 2 and (0.2 + 0) / 2.
+    own, market = [0.1, -0.1, 0.2], [1.1 / 3, -0.05, 0.1]
+    mean = [sum(x) / 3 for x in (own, market)]
+    spread = [sum((a - mean[0]) * (b - mean[1]) for a, b in zip(own, market)), sum((b - mean[1]) ** 2 for b in market), sum((a - mean[0]) ** 2 for a in own)]
+    up = found["up"]
+    assert up.returns == 3 and up.beta == pytest.approx(spread[0] / spread[1]) and up.max_drawdown == pytest.approx(0.1)
+    assert up.market_correlation == pytest.approx(spread[0] / (spread[1] * spread[2]) ** 0.5) and up.value_at_risk == pytest.approx(0.1)
+    flat = found["flat"]
+    assert (flat.returns, flat.beta, flat.market_correlation, flat.max_drawdown, flat.value_at_risk) == (3, pytest.approx(0), None, 0, 0)
