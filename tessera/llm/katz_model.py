@@ -28,6 +28,8 @@ LAST_ESTIMATE = 5
 #: Texts that are packed together.
 BLOCK_BYTES = 4 << 20
 BLOCK_TEXTS = 1 << 15
+#: Most text whose n-grams one task holds, on average; with more text there are more partitions.
+PARTITION_BYTES = 32 << 20
 #: Words that make up more than this part of a partition's share are spread over several partitions.
 SPREAD_SHARE = 0.5
 SAMPLE_BLOCKS = 4
@@ -360,8 +362,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     (log10 probability by the model). A NULL text counts as empty and has only its end. A NULL ``held_out`` trains.
     Rows with equal keys are texts of their own.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(key).alias("key"), ~F.coalesce(held_out, F.lit(False)).alias("train"), F.col(text).alias("text"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first().bytes
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_BYTES))
     spread = Spread(partitions, _frequent(rows))
     packed = rows.mapInArrow(_pack(spread), PACKED).repartitionById(partitions, "bucket")
     totals = F.broadcast(_totals(packed.sortWithinPartitions("bucket"), spread))
