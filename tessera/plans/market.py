@@ -204,22 +204,32 @@ def _write_snapshots(snap: DataFrame, as_of: str, out: str) -> DataFrame:
     return files.read_csv_files(snap.sparkSession, paths, snap.schema)
 
 
+def incomplete_dates(cold: DataFrame, archived: DataFrame) -> DataFrame:
+    """Fetch dates of which the archive lacks rows. There is one row a date at most, so the result may be broadcast."""
+    counts = [df.groupBy("fetch_date").agg(F.count("*").alias(name)) for df, name in ((cold, "wanted"), (archived, "held"))]
+    missing = counts[0].join(counts[1], "fetch_date", "left").filter(F.col("wanted") > F.coalesce("held", F.lit(0)))
+    return F.broadcast(missing.select("fetch_date"))
+
+
 def archive_aged_snapshots(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF, days: int = 30,
                            warehouse: str | None = None) -> DataFrame:
     """Split raw bar rows into hot and cold by fetch age; cold rows go gzip-compressed to the archive.
 
-    Each run adds the cold rows that the archive does not hold yet, counting repeated rows, so no row is
-    archived twice and one that an interrupted run left out is added by the next.
+    The archive has a folder for each fetch date. Archived rows come from the same table, so a date with as many
+    archived as cold rows is complete, and only the rows of other dates are read and compared. They are compared with
+    their repeats, so no row is archived twice and one that an interrupted run left out is added by the next.
     """
     raw = raw_bars(spark, root)
     cutoff = F.lit(str(as_of)).cast("timestamp_ntz") - F.expr(f"make_dt_interval({int(days)})")
     cold = F.col("data_fetched_at") < cutoff
     out = warehouse or warehouse_dir(spark)
-    fresh = raw.filter(cold)
-    batches = [f"{out}/bars_archive/{b}" for b in store.list_subfolders(spark, f"{out}/bars_archive")]
-    if batches:
-        fresh = fresh.exceptAll(spark.read.schema(raw.schema).parquet(*batches))
-    store.append(fresh, out, "bars_archive", compression="gzip")
+    fresh = raw.filter(cold).withColumn("fetch_date", F.to_date("data_fetched_at"))
+    if store.list_subfolders(spark, f"{out}/bars_archive"):
+        archived = spark.read.schema(fresh.schema).parquet(f"{out}/bars_archive").select(*fresh.columns)
+        open_dates = incomplete_dates(fresh, archived)
+        fresh = (fresh.join(open_dates, "fetch_date", "left_semi")
+                 .exceptAll(archived.join(open_dates, "fetch_date", "left_semi")))
+    store.append(fresh.hint("rebalance", "fetch_date"), out, "bars_archive", folders=["fetch_date"], compression="gzip")
     tiers = spark.createDataFrame([("hot",), ("cold",)], "tier string")
     counts = raw.groupBy(F.when(F.coalesce(cold, F.lit(False)), "cold").otherwise("hot").alias("tier")).agg(
         F.count(F.lit(1)).alias("rows"))

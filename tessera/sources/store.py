@@ -47,11 +47,11 @@ def read_latest(spark: SparkSession, root: str, name: str, schema=None, fmt: str
     return reader.load(f"{root}/{name}/{versions[-1]}")
 
 
-def append(df: DataFrame, root: str, name: str, fmt: str = "parquet", **options) -> str:
-    """Add ``df`` as a new immutable batch of log ``name``; returns the batch folder."""
+def append(df: DataFrame, root: str, name: str, fmt: str = "parquet", folders: list[str] | None = None, **options) -> str:
+    """Add ``df`` as a new immutable batch of log ``name``, in folders by the columns ``folders``; returns the batch folder."""
     batch = _stamp()
     path = f"{root}/{name}/batch={batch}"
-    df.write.format(fmt).options(**options).save(path)
+    df.write.format(fmt).options(**options).save(path, partitionBy=folders)
     return path
 
 
