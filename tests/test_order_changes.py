@@ -8,7 +8,9 @@ import pytest
 
 from comparing import assert_matches_sql, data_root, duck_for, rows_of
 from tessera.operators import order_changes as oc
+from tessera.operators import order_history as oh
 from tessera.plans import order_changes as jobs
+from tessera.plans import order_history as history_jobs
 from tessera.sources.schemas import LINE_CHANGES, ORDER_CHANGES
 
 
@@ -55,9 +57,32 @@ def test_builds_without_changes(spark, tmp_path):
     spark.createDataFrame([], ORDER_CHANGES).write.parquet(f"{tmp_path}/order_changes.parquet")
     spark.createDataFrame([], LINE_CHANGES).write.parquet(f"{tmp_path}/line_changes.parquet")
     assert rows_of(jobs.order_mart_incremental(spark, str(tmp_path))) == []
+    assert rows_of(history_jobs.order_fact_history(spark, str(tmp_path))) == []
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_builds_equal_a_full_rebuild(spark, folder):
     con = duck_for(data_root(folder))
     assert_matches_sql(jobs.order_mart_incremental(spark, data_root(folder)), con, oc.ORDER_MART_SQL)
+
+
+def test_history_keeps_every_version(spark, landed):
+    out = f"{landed}/warehouse"
+    versions = {(1, 10, 20, 1, 2), (1, 99, 20, 2, None), (2, 10, 10, 1, 3), (3, 10, 10, 1, 2), (4, 10, 10, 1, 2), (4, 44, 10, 3, None), (6, 10, 10, 1, None)}
+
+    def found():
+        return {(r.order_key, float(r.total_price), float(r.gross_item_sales_amount), r.valid_from.day, r.valid_to and r.valid_to.day)
+                for r in history_jobs.order_fact_history(spark, landed, out).collect()}
+
+    history_jobs.build_order_history(spark, landed, dt.date(2025, 3, 1), out)
+    assert found() == versions
+    history_jobs.build_order_history(spark, landed, dt.date(2025, 3, 2), out)
+    assert found() == versions
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_equals_the_fact_of_every_day(spark, folder):
+    history = history_jobs.order_fact_history(spark, data_root(folder))
+    assert_matches_sql(history, duck_for(data_root(folder)), oh.ORDER_HISTORY_SQL)
+    current = jobs.order_mart_incremental(spark, data_root(folder)).drop("build_date")
+    assert rows_of(history.filter("valid_to is null").select(current.columns)) == rows_of(current)
