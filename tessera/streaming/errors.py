@@ -1,11 +1,9 @@
 """Streaming error-log jobs: ingest with quarantine, pattern counters with notifications, hourly rates.
 
 Events arrive as landed files read with the declared schema. Each micro-batch merges its events into a
-keyed record table (latest write per error id wins, as in the batch error table) and works out which
-records changed: ``prev`` (the winners before the batch, for the ids it touched) and ``changed`` (the new
-winners that differ). Every downstream table is updated from that difference, so a rewrite of an old
-record (say, its resolution landing days later) is retracted and re-added exactly, and each batch only
-reads the history of the keys it touches.
+keyed record table (latest write per error id wins, as in the batch error table), which tells the records
+that changed and what they were before. Pattern counters and notifications are worked out again for the
+patterns those records belong or belonged to, so a rewrite of an old record moves it exactly.
 """
 
 from __future__ import annotations
@@ -33,13 +31,16 @@ def _schema(*fields) -> T.StructType:
 RECORD_SCHEMA = _schema(("error_id", S), ("logged_at", TS), ("severity", S), ("category", S), ("error_type", S),
                         ("message", S), ("component", S), ("operation", S), ("resolution", S),
                         ("resolved_at", TS), ("assigned_to", S), ("ingested_at", TS))
+# What the pattern counters need of a record.
+PATTERN_RECORD = _schema(("error_id", S), ("logged_at", TS), ("severity", S), ("category", S), ("error_type", S), ("pattern", S),
+                         ("resolved_at", TS), ("ingested_at", TS))
 QUARANTINE_SCHEMA = _schema(("error_id", S), ("logged_at", TS), ("ingested_at", TS), ("reason", S), ("raw", S))
 PATTERN_SCHEMA = _schema(("pattern", S), ("category", S), ("error_type", S), ("count", L), ("first_seen", TS),
                          ("last_seen", TS), ("severity", S))
 HEAD_ENTRY = T.StructType([T.StructField("logged_at", TS), T.StructField("error_id", S),
                            T.StructField("severity", S)])
-HEAD_SCHEMA = T.StructType([T.StructField("pattern", S), T.StructField("head", T.ArrayType(HEAD_ENTRY))])
-# The pattern table keeps, next to the counters, the pattern's first records (its notification head).
+# The pattern table keeps, next to the counters, the pattern's first records (its notification head). A pattern that lost
+# all its records stays with a count of 0.
 PATTERN_STATE_SCHEMA = T.StructType(PATTERN_SCHEMA.fields + [T.StructField("head", T.ArrayType(HEAD_ENTRY))])
 NOTIFIED_SCHEMA = _schema(("error_id", S), ("pattern", S), ("severity", S), ("reason", S))
 RATE_SCHEMA = _schema(("window_start", TS), ("severity", S), ("count", L), ("breach", B))
@@ -55,19 +56,37 @@ def record_table(spark: SparkSession, out: str) -> KeyedTable:
     return KeyedTable(spark, f"{out}/error_records", ["error_id"], RECORD_SCHEMA)
 
 
-def merge_records(records: KeyedTable, batch_records: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame]:
-    """Merge normalised records into ``records``; returns (previous winners, changed winners), persisted.
+def merge_records(records: KeyedTable, incoming: DataFrame, epoch: int) -> DataFrame:
+    """Merge writes into ``records``, the latest one per error winning, in one pass over stored and new rows.
 
-    Exact repeats and replays of an older write leave the winner unchanged, so they change nothing.
+    Returns the winners that changed, each with the earlier winner as ``old`` (NULL for a new error). Exact repeats and
+    replays of an older write leave the winner unchanged, so they change nothing. Both the batch and the changes are stored
+    and read back: Spark fits the number of tasks to the data neither in plans that read a stream nor in cached ones.
     """
-    incoming = er.latest_writes(batch_records).select(*RECORD_SCHEMA.fieldNames())
-    before = records.rows_for(incoming, epoch)
-    winners = er.latest_writes(before.unionByName(incoming)).select(*RECORD_SCHEMA.fieldNames())
-    changed = winners.subtract(before).persist(StorageLevel.MEMORY_AND_DISK)
-    prev = keyed_join(before, changed.select("error_id"), ["error_id"], "left_semi").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    records.write(epoch, changed)
-    return prev, changed
+    order = ["ingested_at", "resolved_at"]
+    rest = T.StructType([records.schema[c] for c in (*order, *[c for c in records.schema.fieldNames() if c not in ("error_id", *order)])])
+    row = F.struct(*rest.fieldNames())
+    landed = EpochLog(records.spark, f"{records.path}_landed", records.schema)
+    changes = EpochLog(records.spark, f"{records.path}_changes", T.StructType(records.schema.fields + [T.StructField("old", rest)]))
+    landed.append(epoch, incoming)
+    both = (records.log(before=epoch).select("error_id", row.alias("row"), F.lit(False).alias("landed"))
+            .unionByName(landed.written(epoch).select("error_id", row.alias("row"), F.lit(True).alias("landed"))))
+    merged = both.groupBy("error_id").agg(F.max("row").alias("row"), F.max(F.when(~F.col("landed"), F.col("row"))).alias("old"),
+                                          F.max("landed").alias("landed"))
+    changes.append(epoch, merged.filter(F.col("landed") & ~F.col("row").eqNullSafe(F.col("old"))).select("error_id", "row.*", "old"))
+    records.write(epoch, changes.written(epoch))
+    return changes.written(epoch)
+
+
+def moved_records(changed: DataFrame, counted: list[str]) -> DataFrame:
+    """Changed records that differ in a column that is ``counted``: a new resolution, say, moves nothing."""
+    return changed.filter(~F.struct(*counted).eqNullSafe(F.struct(*[F.col(f"old.{c}").alias(c) for c in counted])))
+
+
+def touched_groups(moved: DataFrame, keys: list[str]) -> DataFrame:
+    """The groups by ``keys`` that moved records belong or belonged to."""
+    groups = F.array(*[F.struct(*[F.col(row + k).alias(k) for k in keys]) for row in ("", "old.")])
+    return moved.select(F.explode(groups).alias("group")).select("group.*").filter(F.col(keys[0]).isNotNull()).distinct()
 
 
 # ---- ingest ------------------------------------------------------------------------------------------
@@ -91,9 +110,8 @@ def ingest_batch(records: KeyedTable, quarantine: EpochLog):
         quarantine.append(epoch, bad.select("error_id", "logged_at", "ingested_at", F.col("_reason").alias("reason"),
                                             F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("raw")))
         good = er.normalise(checked.filter(F.col("_reason").isNull()).drop("_reason"))
-        prev, changed = merge_records(records, good, epoch)
-        for df in (prev, changed, checked):
-            df.unpersist()
+        merge_records(records, good, epoch)
+        checked.unpersist()
     return handle
 
 
@@ -113,10 +131,6 @@ def error_log_ingest(spark: SparkSession, landing: str, out: str, files_per_trig
 # ---- pattern counters and notifications ------------------------------------------------------------------
 
 
-def _projection(records: DataFrame) -> DataFrame:
-    return er.with_pattern(records).select("error_id", "pattern", "logged_at", "severity", "category", "error_type")
-
-
 def first_k(entries: DataFrame, k: int) -> DataFrame:
     """Per pattern, the k first entries by (logged_at, error_id) as a sorted array.
 
@@ -130,71 +144,35 @@ def first_k(entries: DataFrame, k: int) -> DataFrame:
 
 
 def pattern_batch(spark: SparkSession, out: str, repeat: int = er.NOTIFY_REPEAT):
-    records = record_table(spark, out)
+    records = KeyedTable(spark, f"{out}/error_pattern_records", ["error_id"], PATTERN_RECORD)
     patterns = KeyedTable(spark, f"{out}/error_patterns", ["pattern"], PATTERN_STATE_SCHEMA)
     notified = KeyedTable(spark, f"{out}/errors_notified", ["error_id"], NOTIFIED_SCHEMA)
     emitted = EpochLog(spark, f"{out}/error_notifications", NOTIFIED_SCHEMA)
+    counted = ["pattern", "logged_at", "severity", "category", "error_type"]
+
+    def members(heads: DataFrame, rank: int) -> DataFrame:
+        """The first records of patterns, ranked by how recent the knowledge of them is."""
+        return heads.select("pattern", F.explode("head").alias("h")).select(
+            "h.error_id", F.struct(F.lit(rank).alias("rank"), "pattern", "h.severity").alias("known"), F.lit(rank == 1).alias("in_head"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev, changed = merge_records(records, er.normalise(batch), epoch)
-        old_p, new_p = _projection(prev), _projection(changed)
-        removed = old_p.subtract(new_p).persist(StorageLevel.MEMORY_AND_DISK)
-        added = new_p.subtract(old_p).persist(StorageLevel.MEMORY_AND_DISK)
-        # Patterns that lost a record are recomputed from the record table; the others are merged.
-        redo = removed.select("pattern").distinct()
-        touched = redo.unionByName(added.select("pattern")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        if removed.isEmpty():
-            redo_stats = spark.createDataFrame([], PATTERN_SCHEMA)
-            redo_heads = spark.createDataFrame([], HEAD_SCHEMA)
-        else:
-            now_records = _projection(records.current(before=epoch + 1)).join(redo, "pattern", "left_semi")
-            redo_stats = er.error_patterns(now_records).select(*PATTERN_SCHEMA.fieldNames())
-            redo_heads = first_k(now_records, repeat)
-
-        grow = added.join(redo, "pattern", "left_anti")
-        old_state = patterns.rows_for(touched, epoch).persist(StorageLevel.MEMORY_AND_DISK)
-        old_stats = old_state.join(redo, "pattern", "left_anti").drop("head")
-        old_heads = old_state.select("pattern", "head")
-        grow_stats = grow.groupBy("pattern").agg(
-            F.min("category").alias("category"), F.min("error_type").alias("error_type"),
-            F.count(F.lit(1)).alias("count"), F.min("logged_at").alias("first_seen"),
-            F.max("logged_at").alias("last_seen"))
-        o, g = old_stats.alias("o"), grow_stats.alias("g")
-        merged_stats = g.join(o, "pattern", "left").select(
-            "pattern", F.least("o.category", "g.category").alias("category"),
-            F.least("o.error_type", "g.error_type").alias("error_type"),
-            (F.coalesce(F.col("o.count"), F.lit(0)) + F.col("g.count")).alias("count"),
-            F.least("o.first_seen", "g.first_seen").alias("first_seen"),
-            F.greatest("o.last_seen", "g.last_seen").alias("last_seen"))
-        grow_entries = grow.select("pattern", "logged_at", "error_id", "severity").unionByName(
-            old_heads.join(redo, "pattern", "left_anti").select("pattern", F.explode("head").alias("h"))
-            .select("pattern", "h.*"))
-        new_heads = redo_heads.unionByName(first_k(grow_entries, repeat)).persist(StorageLevel.MEMORY_AND_DISK)
-        first_severity = new_heads.select("pattern", F.col("head")[0]["severity"].alias("severity"))
-        stats = (redo_stats.drop("severity").unionByName(merged_stats).join(first_severity, "pattern")
-                 .join(new_heads, "pattern"))
-        patterns.write(epoch, stats, deletes=touched.join(stats, "pattern", "left_anti"))
-
-        # Records whose notification may have changed: the changed ones and every head member, old or new.
-        in_head = new_heads.select("pattern", F.explode("head").alias("h")).select(
-            "pattern", F.col("h.error_id").alias("error_id"), F.lit(True).alias("_in_head"))
-        head_members = (old_heads.unionByName(new_heads).select("pattern", F.explode("head").alias("h"))
-                        .select("pattern", "h.error_id", "h.severity"))
-        head_members = keyed_join(head_members, added.select("error_id"), ["error_id"], "left_anti")
-        candidates = added.select("pattern", "error_id", "severity").unionByName(head_members).distinct()
-        severe = F.col("severity").isin("high", "critical")
-        judged = (keyed_join(candidates, in_head, ["pattern", "error_id"], "left")
-                  .withColumn("_notify", severe | F.col("_in_head").isNull())
-                  .withColumn("reason", F.when(severe, F.col("severity")).otherwise("repeat"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        now_notified = judged.filter("_notify").select(*NOTIFIED_SCHEMA.fieldNames())
-        dropped = judged.filter(~F.col("_notify")).select("error_id").unionByName(
-            keyed_join(removed.select("error_id"), changed.select("error_id"), ["error_id"], "left_anti"))
-        notified.write(epoch, now_notified, deletes=dropped)
-        emitted.append(epoch, keyed_join(now_notified, emitted.read(before=epoch).select("error_id"), ["error_id"],
-                                         "left_anti"))
-        for df in (prev, changed, removed, added, touched, old_state, new_heads, judged):
-            df.unpersist()
+        changed = merge_records(records, er.with_pattern(er.normalise(batch)), epoch)
+        moved = moved_records(changed, ["pattern", "logged_at", "severity", "category", "error_type"])
+        touched = touched_groups(moved, ["pattern"])
+        now = records.current(before=epoch + 1).join(touched, "pattern", "left_semi")
+        state = er.error_patterns(now).join(first_k(now, repeat), "pattern")
+        patterns.write(epoch, touched.join(state, "pattern", "left").fillna(0, ["count"]))
+
+        # Notifications can change for the records that moved and for those that are or were among a pattern's first.
+        fresh = moved.select("error_id", F.struct(F.lit(2).alias("rank"), "pattern", "severity").alias("known"), F.lit(False).alias("in_head"))
+        judged = (members(patterns.rows_for(touched, epoch), 0).unionByName(members(patterns.written(epoch), 1)).unionByName(fresh)
+                  .groupBy("error_id").agg(F.max("known").alias("known"), F.max("in_head").alias("in_head"))
+                  .select("error_id", "known.pattern", "known.severity", "in_head"))
+        severe = F.coalesce(F.col("severity").isin("high", "critical"), F.lit(False))
+        judged = (judged.withColumn("notify", severe | ~F.col("in_head"))
+                  .withColumn("reason", F.when(severe, F.col("severity")).otherwise("repeat")))
+        notified.write(epoch, judged.filter("notify"), deletes=judged.filter("not notify"))
+        emitted.append(epoch, keyed_join(notified.written(epoch), emitted.read(before=epoch).select("error_id"), ["error_id"], "left_anti"))
 
     return handle, patterns, notified
 
@@ -204,7 +182,7 @@ def stream_error_patterns(spark: SparkSession, landing: str, out: str, files_per
     handle, patterns, _ = pattern_batch(spark, out)
     run_available(event_stream(spark, landing, files_per_trigger), f"{out}/_checkpoints/stream_error_patterns",
                   handle)
-    return patterns.current().select(*PATTERN_SCHEMA.fieldNames())
+    return patterns.current().filter("count > 0").select(*PATTERN_SCHEMA.fieldNames())
 
 
 def notified_errors(spark: SparkSession, out: str) -> DataFrame:

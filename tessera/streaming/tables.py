@@ -71,9 +71,10 @@ class KeyedTable:
     def _bases(self) -> list[int]:
         return sorted(int(f) for f in list_subfolders(self.spark, f"{self.path}/_bases"))
 
-    def _log(self, before: int | None) -> DataFrame:
+    def log(self, before: int | None = None) -> DataFrame:
+        """Every stored change since the newest base, superseded rows included."""
         if not any(f.startswith(EPOCH + "=") for f in list_subfolders(self.spark, self.path)):
-            return self.spark.createDataFrame([], self.stored)
+            return self.spark.createDataFrame([], self.stored).limit(0)
         log = self.spark.read.schema(self.stored).parquet(self.path)
         bases = [b for b in self._bases() if before is None or b < before]
         if bases:
@@ -84,7 +85,7 @@ class KeyedTable:
         """The table as of the end of the last epoch before ``before`` (all epochs when None)."""
         values = [c for c in self.stored.fieldNames() if c not in self.key and c != EPOCH]
         latest = F.max_by(F.struct(*values), EPOCH)
-        newest = self._log(before).groupBy(*self.key).agg(latest.alias("_v")).select(*self.key, "_v.*")
+        newest = self.log(before).groupBy(*self.key).agg(latest.alias("_v")).select(*self.key, "_v.*")
         return newest.filter(~F.col(DELETED)).select(*self.schema.fieldNames())
 
     def rows_for(self, keys: DataFrame, before: int, on: list[str] | None = None) -> DataFrame:
@@ -94,11 +95,16 @@ class KeyedTable:
         reduces the history of the keys it touches.
         """
         on = on or self.key
-        log = keyed_join(self._log(before), keys.select(*on).distinct(), on, "left_semi")
+        log = keyed_join(self.log(before), keys.select(*on).distinct(), on, "left_semi")
         values = [c for c in self.stored.fieldNames() if c not in self.key and c != EPOCH]
         newest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), EPOCH).alias("_v")).select(*self.key, "_v.*")
         return newest.filter(~F.col(DELETED)).select(*self.schema.fieldNames())
 
+    def written(self, epoch: int) -> DataFrame:
+        """The rows that ``epoch`` stored, without those it removed; the whole table if the epoch is a base."""
+        rows = self.spark.read.schema(self.stored).parquet(f"{self.path}/{EPOCH}={epoch}")
+        return rows.filter(~F.col(DELETED)).select(*self.schema.fieldNames())
+
     def write(self, epoch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> bool:
         """Record the rows changed in ``epoch``: ``upserts`` replace, keys in ``deletes`` are removed.
 
@@ -129,9 +135,12 @@ class EpochLog:
     def append(self, epoch: int, rows: DataFrame) -> bool:
         return write_epoch(rows.select(*self.schema.fieldNames()), f"{self.path}/{EPOCH}={epoch}")
 
+    def written(self, epoch: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{EPOCH}={epoch}")
+
     def read(self, before: int | None = None) -> DataFrame:
         if not any(f.startswith(EPOCH + "=") for f in list_subfolders(self.spark, self.path)):
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)
         full = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
         log = self.spark.read.schema(full).parquet(self.path)
         log = log if before is None else log.filter(F.col(EPOCH) < before)

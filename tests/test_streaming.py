@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from comparing import rows_of
@@ -109,6 +111,23 @@ def test_error_patterns_and_notifications(spark):
     assert len(emitted) == len(set(emitted))
 
 
+@pytest.mark.parametrize("job, rows, schema", [
+    (se.stream_error_patterns, _events()[0], ERROR_EVENTS),
+])
+def test_a_small_batch_takes_few_tasks(spark, job, rows, schema):
+    landing, out = folders()
+    land(spark, rows, schema, landing, 0)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        job(spark, landing, out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    # Every task with rows writes a file of its own.
+    files = [len(list(epoch.glob("part-*"))) for epoch in Path(out).glob("*/batch=0")]
+    assert files and max(files) <= 2
+
+
 def test_error_rates_only_grow(spark):
     got, out, events = _run_twice(spark, se.stream_error_rates)
     on_time = er.normalise(events).filter(F.timestamp_diff("MICROSECOND", "logged_at", "ingested_at") <= 3_600_000_000)
