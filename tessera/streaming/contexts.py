@@ -1,76 +1,48 @@
 """Component and operation counts per error pattern, kept current as error events land.
 
-Two queries run one after the other. The first remembers the latest write of every error and passes on what a new write
-changes: an entry taken from one context, an entry added to another. The second remembers the entries of every context,
-hour by hour, so that a hot context has many small states, and rewrites the counts that changed. Both keep their memory
-in Spark's state store and read only what landed since their last run.
+Each micro-batch merges its events into a table with the latest write of every error, which tells the contexts that gained
+or lost an error. Only their counts are worked out again and written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from tessera.functions.columns import epoch_micros, none_text
+from tessera.functions.columns import none_text
 from tessera.operators import errors as er
-from tessera.streaming.errors import B, L, S, _schema, event_stream
+from tessera.streaming.errors import L, S, TS, _schema, event_stream, merge_records, moved_records, touched_groups
 from tessera.streaming.tables import KeyedTable, run_available
 
-WRITE = _schema(("ingested", L), ("resolved", L), ("pattern", S), ("context", S), ("logged", L))
-CHANGE = _schema(("pattern", S), ("context", S), ("hour", L), ("entry", S), ("added", B))
-HOUR_ENTRIES = _schema(("entries", S))
-HOUR_COUNT = _schema(("pattern", S), ("context", S), ("hour", L), ("count", L), ("first", S))
-HOUR = 3_600_000_000
-
-
-def error_writes(events: DataFrame) -> DataFrame:
-    """What a context count needs of every event, times in microseconds; an unresolved write comes before a resolved one."""
-    context = F.concat_ws("_", none_text("component"), none_text("operation"))
-    return er.with_pattern(er.normalise(events)).select(
-        "error_id", epoch_micros("ingested_at").alias("ingested"), F.coalesce(epoch_micros("resolved_at"), F.lit(-(2**63))).alias("resolved"),
-        "pattern", context.alias("context"), epoch_micros("logged_at").alias("logged"))
-
-
-def _follow_error(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an error's latest write and pass on how its entry moves."""
-    before = tuple(state.get) if state.exists else None
-    writes = [tuple(r) for frame in frames for r in frame[WRITE.fieldNames()].itertuples(index=False)]
-    latest = max(writes if before is None else [before, *writes], key=lambda w: w[:2])
-    if latest == before:
-        return
-    state.update(latest)
-    moves = [(w[2], w[3], w[4] // HOUR, f"{w[4]:020d} {key[0]}", w is latest) for w in (before, latest) if w]
-    if len(moves) == 1 or moves[0][:4] != moves[1][:4]:
-        yield pd.DataFrame(moves, columns=CHANGE.fieldNames())
-
-
-def _count_hour(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the entries of one context and hour and give their count and the first."""
-    balance = {entry: 1 for entry in state.get[0].split("\n")} if state.exists else {}
-    for frame in frames:
-        for entry, added in zip(frame["entry"], frame["added"]):
-            balance[entry] = balance.get(entry, 0) + (1 if added else -1)
-    entries = sorted(entry for entry, n in balance.items() if n > 0)
-    if entries:
-        state.update(("\n".join(entries),))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame([(*key, len(entries), entries[0] if entries else None)], columns=HOUR_COUNT.fieldNames())
+CONTEXT_RECORD = _schema(("error_id", S), ("logged_at", TS), ("pattern", S), ("context", S), ("resolved_at", TS), ("ingested_at", TS))
+FIRST = T.StructType([T.StructField("logged_at", TS), T.StructField("error_id", S)])
+CONTEXT_COUNT = _schema(("pattern", S), ("context", S), ("count", L), ("first", FIRST))
 
 
 def context_counts(spark: SparkSession, out: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out}/error_context_hours", ["pattern", "context", "hour"], HOUR_COUNT)
+    return KeyedTable(spark, f"{out}/error_context_counts", ["pattern", "context"], CONTEXT_COUNT)
+
+
+def context_batch(spark: SparkSession, out: str):
+    records = KeyedTable(spark, f"{out}/error_context_records", ["error_id"], CONTEXT_RECORD)
+    counts = context_counts(spark, out)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        context = F.concat_ws("_", none_text("component"), none_text("operation"))
+        changed = merge_records(records, er.with_pattern(er.normalise(batch)).withColumn("context", context), epoch)
+        touched = touched_groups(moved_records(changed, ["pattern", "context", "logged_at"]), ["pattern", "context"])
+        now = (records.current(before=epoch + 1).join(touched, ["pattern", "context"], "left_semi").groupBy("pattern", "context")
+               .agg(F.count(F.lit(1)).alias("count"), F.min(F.struct("logged_at", "error_id")).alias("first")))
+        counts.write(epoch, touched.join(now, ["pattern", "context"], "left").fillna(0, ["count"]))
+
+    return handle
 
 
 def current_contexts(spark: SparkSession, out: str) -> DataFrame:
     """Every pattern that has errors, with its contexts and their counts in the order in which they first occurred."""
-    whole = context_counts(spark, out).current().groupBy("pattern", "context").agg(F.sum("count").alias("count"), F.min("first").alias("first"))
     ordered = F.array_sort(F.collect_list(F.struct("first", "context", "count")))
-    return whole.groupBy("pattern").agg(ordered.alias("all")).select(
+    return context_counts(spark, out).current().filter("count > 0").groupBy("pattern").agg(ordered.alias("all")).select(
         "pattern", F.transform("all", lambda c: F.struct(c["context"].alias("context"), c["count"].alias("count"))).alias("contexts"))
 
 
@@ -79,13 +51,5 @@ def stream_error_contexts(spark: SparkSession, landing: str, out: str, files_per
 
     The result doesn't depend on how the events were split into files and runs. A later write of an error moves its count.
     """
-    writes = error_writes(event_stream(spark, landing, files_per_trigger))
-    changes = writes.groupBy("error_id").applyInPandasWithState(_follow_error, CHANGE, WRITE, "append", GroupStateTimeout.NoTimeout)
-    run_available(changes, f"{out}/_checkpoints/error_context_changes", path=f"{out}/error_context_changes")
-
-    counts = context_counts(spark, out)
-    moved = spark.readStream.schema(CHANGE).parquet(f"{out}/error_context_changes")
-    hours = moved.groupBy("pattern", "context", "hour").applyInPandasWithState(_count_hour, HOUR_COUNT, HOUR_ENTRIES, "update", GroupStateTimeout.NoTimeout)
-    run_available(hours, f"{out}/_checkpoints/error_context_hours", lambda rows, epoch: counts.write(epoch, rows.filter("count > 0"), rows.filter("count = 0")),
-                  output_mode="update")
+    run_available(event_stream(spark, landing, files_per_trigger), f"{out}/_checkpoints/stream_error_contexts", context_batch(spark, out))
     return current_contexts(spark, out)

@@ -113,6 +113,7 @@ def test_error_patterns_and_notifications(spark):
 
 @pytest.mark.parametrize("job, rows, schema", [
     (se.stream_error_patterns, _events()[0], ERROR_EVENTS),
+    (sc.stream_error_contexts, _events()[0], ERROR_EVENTS),
 ])
 def test_a_small_batch_takes_few_tasks(spark, job, rows, schema):
     landing, out = folders()
