@@ -114,6 +114,7 @@ def test_error_patterns_and_notifications(spark):
 @pytest.mark.parametrize("job, rows, schema", [
     (se.stream_error_patterns, _events()[0], ERROR_EVENTS),
     (sc.stream_error_contexts, _events()[0], ERROR_EVENTS),
+    (st.stream_tick_bars, [(i, f"S{i}", t(i), 10.0, 5, "XN", t(i)) for i in range(20)], TICKS),
 ])
 def test_a_small_batch_takes_few_tasks(spark, job, rows, schema):
     landing, out = folders()
