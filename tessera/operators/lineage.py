@@ -83,9 +83,10 @@ def reachable(edges: DataFrame, starts: DataFrame, max_hops: int | None = None)
     while max_hops is None or hop < max_hops:
         hop += 1
         seen = _union(visited).select("start", "node")
-        step = (frontier.join(e, frontier["node"] == e["source"])
+        # Merge joins: a broadcast would send the edges or the visited pairs through the driver again at every hop.
+        step = (frontier.join(e.hint("merge"), frontier["node"] == e["source"])
                 .select("start", F.col("target").alias("node"), F.lit(hop).alias("hops")).distinct()
-                .join(seen, ["start", "node"], "left_anti"))
+                .join(seen.hint("merge"), ["start", "node"], "left_anti"))
         step = cut_lineage(step)
         if step.isEmpty():
             break
