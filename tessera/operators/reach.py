@@ -25,7 +25,8 @@ def count_reachable(edges: DataFrame, nodes: DataFrame, kept: int = KEPT) -> Dat
     lists = cut_lineage(own.distinct())
     least = Window.partitionBy("node").orderBy("hash")
     while not (fresh := lists.filter("fresh")).isEmpty():
-        offered = fresh.join(steps, F.col("node") == F.col("target")).select(F.col("source").alias("node"), "hash", "fresh")
+        # A merge join: broadcasting the edges would send them through the driver again in every round.
+        offered = fresh.join(steps.hint("merge"), F.col("node") == F.col("target")).select(F.col("source").alias("node"), "hash", "fresh")
         # A hash that a node already has isn't fresh, though it may be offered again.
         known = lists.withColumn("fresh", F.lit(False)).unionByName(offered).groupBy("node", "hash").agg(F.min("fresh").alias("fresh"))
         lists = cut_lineage(known.withColumn("place", F.row_number().over(least)).filter(F.col("place") <= kept).drop("place"))

@@ -132,3 +132,22 @@ def test_reach_is_estimated_beyond_the_kept_hashes(spark):
     assert {k: v[0] for k, v in found.items()} == {"alone": 0, "a": 0, "b": 1, "c": 2, "x": 4, "y": 4, "leaf 0": 5, "leaf 1": 5}
     assert found["alone"][1] == found["leaf 0"][1] == 0
     assert all(abs(found[k][1] / 30001 - 1) < 0.15 for k in "abcxy")
+
+
+@pytest.mark.parametrize("module, search", [
+    (reach, lambda e, n: reach.count_reachable(e, n)),
+    (ln, lambda e, n: ln.reachable(e, n.selectExpr("name as start"))),
+])
+def test_no_round_of_a_search_sends_the_graph_through_the_driver(spark, monkeypatch, module, search):
+    plans = []
+
+    def recorded(df, cut=module.cut_lineage):
+        out = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(module, "cut_lineage", recorded)
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "source string, target string")
+    found = search(edges, spark.createDataFrame([(x,) for x in "abcd"], "name string"))
+    assert found.count() > 0 and any("SortMergeJoin" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
