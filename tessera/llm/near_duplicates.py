@@ -27,6 +27,8 @@ TARGET_RECALL = 0.9999
 #: Most shingles and texts in one block, by expectation; two blocks are compared at a time.
 BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 18, 2048
 _CELLS = 1 << 22
+#: Rows of a matrix of text pairs that are worked on at a time.
+_STRIP = 256
 
 _SEEDS = np.random.default_rng(8).integers(0, 2**32, (2, TREES * DEPTH), dtype=np.uint32) | np.array([[0], [1]], np.uint32)
 
@@ -110,27 +112,39 @@ def shared_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
         low, high = np.searchsorted(column, [at, at + width])
         has = np.zeros((len(a) + len(b), width), np.float32)
         has[owner[low:high], column[low:high] - at] = 1
-        total += has[: len(a)] @ has[len(a) :].T
+        for rows in _strips(len(a)):
+            total[rows] += has[: len(a)][rows] @ has[len(a) :].T
     return total
 
 
+def _strips(n: int) -> list[slice]:
+    return [slice(at, min(at + _STRIP, n)) for at in range(0, n, _STRIP)]
+
+
 def compare_blocks(a: tuple[np.ndarray, np.ndarray, list[np.ndarray]], b: tuple[np.ndarray, np.ndarray, list[np.ndarray]], same: bool, similarity: float):
-    """Links between two blocks of (nodes, copies, shingle sets): node, a node of its component, texts linked."""
+    """Links between two blocks of (nodes, copies, shingle sets): node, a node of its component, texts linked.
+
+    Nearly all pairs of a large group of near copies are links, so they stay flags of one byte and are never listed.
+    """
     sizes = [np.array([len(s) for s in block[2]]) for block in (a, b)]
     both = shared_shingles(a[2], b[2])
-    linked = both >= similarity * (sizes[0][:, None] + sizes[1][None, :] - both) - 1e-6
+    linked = np.zeros(both.shape, bool)
+    for rows in _strips(len(linked)):
+        linked[rows] = both[rows] >= similarity * (sizes[0][rows, None] + sizes[1][None, :] - both[rows]) - 1e-6
+    del both
     if same:
         np.fill_diagonal(linked, False)
-        nodes, counts = a[0], linked @ a[1]
-    else:
-        nodes, counts = np.concatenate([a[0], b[0]]), np.concatenate([linked @ b[1], linked.T @ a[1]])
-    left, right = np.nonzero(linked)
-    right = right if same else right + len(a[0])
-    label = np.arange(len(nodes))
+    left, right = np.zeros(len(a[0]), np.int64), np.zeros(len(b[0]), np.int64)
+    for rows in _strips(len(linked)):
+        left[rows] = linked[rows] @ b[1]
+        right += a[1][rows] @ linked[rows]
+    nodes, counts = (a[0], left) if same else (np.concatenate([a[0], b[0]]), np.concatenate([left, right]))
+    label, other = np.arange(len(nodes)), 0 if same else len(a[0])
     while True:
         new = label.copy()
-        np.minimum.at(new, left, label[right])
-        np.minimum.at(new, right, label[left])
+        for rows in _strips(len(linked)):
+            new[rows] = np.minimum(new[rows], np.where(linked[rows], label[other:], len(nodes)).min(axis=1))
+            new[other:] = np.minimum(new[other:], np.where(linked[rows], label[rows, None], len(nodes)).min(axis=0))
         new = new[new]
         if (new == label).all():
             return nodes, nodes[label], counts

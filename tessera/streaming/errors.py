@@ -9,7 +9,7 @@ patterns those records belong or belonged to, so a rewrite of an old record move
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -43,6 +43,7 @@ HEAD_ENTRY = T.StructType([T.StructField("logged_at", TS), T.StructField("error_
 # all its records stays with a count of 0.
 PATTERN_STATE_SCHEMA = T.StructType(PATTERN_SCHEMA.fields + [T.StructField("head", T.ArrayType(HEAD_ENTRY))])
 NOTIFIED_SCHEMA = _schema(("error_id", S), ("pattern", S), ("severity", S), ("reason", S))
+RATE_EVENT = _schema(("error_id", S), ("severity", S), ("logged_at", TS), ("windows", T.ArrayType(TS)))
 RATE_SCHEMA = _schema(("window_start", TS), ("severity", S), ("count", L), ("breach", B))
 
 
@@ -193,48 +194,74 @@ def notified_errors(spark: SparkSession, out: str) -> DataFrame:
 # ---- hourly rates per severity ----------------------------------------------------------------------------
 
 
-def window_starts(records: DataFrame, slide: str, length: str) -> DataFrame:
-    """One row per (record, window) for the sliding windows [start, start + length) holding logged_at."""
+def holding_windows(moment: Column, slide: str, length: str) -> Column:
+    """Starts of the sliding windows [start, start + length) that hold ``moment``."""
     step, size = interval_micros(slide), interval_micros(length)
-    n = -(-size // step)
-    base = bucket_start(F.col("logged_at"), slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+    base = bucket_start(moment, slide)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(-(-size // step) - 1)),
                          lambda k: F.timestamp_add("MICROSECOND", -k * F.lit(step).cast("bigint"), base))
-    span = F.timestamp_diff("MICROSECOND", F.col("window_start"), F.col("logged_at"))
-    return (records.select("*", F.explode(starts).alias("window_start"))
-            .filter((span >= 0) & (span < size)))
+    return F.filter(starts, lambda start: F.timestamp_diff("MICROSECOND", start, moment) < size)
+
+
+def window_starts(records: DataFrame, slide: str, length: str) -> DataFrame:
+    """One row per (record, window) for the sliding windows [start, start + length) holding logged_at."""
+    return records.select("*", F.explode(holding_windows(F.col("logged_at"), slide, length)).alias("window_start"))
 
 
 def error_rates(events: DataFrame, slide: str, length: str, lateness: str) -> DataFrame:
-    """Running count of distinct errors per window and severity over a stream of events in ingestion order.
+    """Distinct errors and moments with the windows that hold them, over a stream of events in ingestion order.
 
-    Events ingested more than ``lateness`` after they were logged don't count. No event can reach a window once one
-    that starts ``lateness`` and ``length`` later is known, so Spark then drops the window's state.
+    Events ingested more than ``lateness`` after they were logged don't count. The state has one row for each event,
+    which Spark drops once no event can share a window with it.
     """
     late, keep = interval_micros(lateness), interval_micros(lateness) + interval_micros(length)
     on_time = er.normalise(events).filter(epoch_micros("ingested_at") - epoch_micros("logged_at") <= late)
-    placed = window_starts(on_time.select("error_id", "severity", "logged_at"), slide, length)
-    timed = placed.select("error_id", "severity", F.timestamp_micros(epoch_micros("window_start")).alias("window"))
-    once = timed.withWatermark("window", f"{keep} microseconds").dropDuplicates(["error_id", "severity", "window"])
-    return once.groupBy("window", "severity").agg(F.count("error_id").alias("count"))
+    timed = on_time.select("error_id", "severity", "logged_at", F.timestamp_micros(epoch_micros("logged_at")).alias("moment"))
+    once = timed.withWatermark("moment", f"{keep} microseconds").dropDuplicates(["error_id", "severity", "moment"])
+    return once.select("error_id", "severity", "logged_at", holding_windows(F.col("logged_at"), slide, length).alias("windows"))
+
+
+def window_gains(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """By how many distinct errors ``fresh`` events raise each window and severity, given the events ``known`` before.
+
+    An error counts in a window with its first event there. Windows are intervals, so only the neighbours in time among
+    an error's events can have counted it. Events without an id give their windows a row but count as no error.
+    """
+    rows = fresh.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+    # Events without an id needn't meet, so they are spread by their time.
+    error = Window.partitionBy("error_id", "severity", F.when(F.col("error_id").isNull(), F.col("logged_at")))
+    nothing = F.array().cast("array<timestamp_ntz>")
+    before = F.lag("windows").over(error.orderBy("logged_at", F.desc("known")))
+    after = F.last(F.when(F.col("known"), F.col("windows")), True).over(
+        error.orderBy(F.desc("logged_at"), "known").rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.withColumn("_before", before).withColumn("_after", after).filter(~F.col("known"))
+    counted = F.concat(F.coalesce("_before", nothing), F.coalesce("_after", nothing))
+    return (placed.select("error_id", "severity", F.explode(F.array_except("windows", counted)).alias("window_start"))
+            .groupBy("window_start", "severity").agg(F.count("error_id").alias("gain")))
 
 
 def rate_batch(spark: SparkSession, out: str, limits: dict[str, int] | None = None):
+    seen = EpochLog(spark, f"{out}/error_rate_events", RATE_EVENT)
     rates = KeyedTable(spark, f"{out}/error_rates", ["window_start", "severity"], RATE_SCHEMA)
     outbox = EpochLog(spark, f"{out}/error_rate_alerts", RATE_SCHEMA)
     limit_of = F.create_map(*[x for s, n in (limits or er.RATE_LIMITS).items() for x in (F.lit(s), F.lit(int(n)).cast("bigint"))])
 
-    def handle(changed: DataFrame, epoch: int) -> None:
-        breach = F.coalesce(F.col("count") >= F.element_at(limit_of, F.col("severity")), F.lit(False))
-        start = F.timestamp_add("MICROSECOND", F.unix_micros("window"), F.lit("1970-01-01").cast("timestamp_ntz"))
-        now = changed.select(start.alias("window_start"), "severity", "count", breach.alias("breach")).persist(StorageLevel.MEMORY_AND_DISK)
-        rates.write(epoch, now)
-        # Only alerts as young as the oldest window that changed can repeat.
-        oldest = now.agg(F.min("window_start")).first()[0]
-        if oldest is not None:
-            sent = outbox.read(before=epoch).filter(F.col("window_start") >= F.lit(oldest)).select("window_start", "severity")
-            outbox.append(epoch, now.filter("breach").join(sent, ["window_start", "severity"], "left_anti"))
-        now.unpersist()
+    def handle(batch: DataFrame, epoch: int) -> None:
+        # Stored and read back, so that Spark fits the number of tasks to the data.
+        seen.append(epoch, batch)
+        fresh = seen.written(epoch)
+        oldest = fresh.agg(F.min(F.array_min("windows"))).first()[0]
+        if oldest is None:
+            return
+        # No earlier event, count or alert matters to this batch unless it is as young as the batch's oldest window.
+        known = seen.read(before=epoch).filter(F.col("logged_at") >= F.lit(oldest))
+        recent = F.col("window_start") >= F.lit(oldest)
+        earlier = rates.current(before=epoch).filter(recent).select("window_start", "severity", "count")
+        grown = window_gains(fresh, known).join(earlier, ["window_start", "severity"], "left").select(
+            "window_start", "severity", (F.col("gain") + F.coalesce("count", F.lit(0))).alias("count"))
+        rates.write(epoch, grown.withColumn("breach", F.coalesce(F.col("count") >= F.element_at(limit_of, F.col("severity")), F.lit(False))))
+        sent = outbox.read(before=epoch).filter(recent).select("window_start", "severity")
+        outbox.append(epoch, rates.written(epoch).filter(recent & F.col("breach")).join(sent, ["window_start", "severity"], "left_anti"))
 
     return handle, rates
 

@@ -45,6 +45,11 @@ def test_indicators_shuffle_once_after_the_bar_dedup(spark):
     assert plan.count("Exchange hashpartitioning") <= 2
 
 
+def test_latest_metrics_sort_each_series_once(spark):
+    bars = spark.createDataFrame([], "symbol string, trading_date date, close_price double, volume bigint")
+    assert plan_of(mon.latest_metrics(mon.analysed(bars))).count("Sort [") == 1
+
+
 def test_resampling_ignores_input_order_and_partitioning(spark):
     ticks = read_source(spark, data_root("odd"), "ticks")
     shuffled = ticks.repartition(7, F.rand(seed=11)).sortWithinPartitions(F.rand(seed=5))

@@ -154,6 +154,23 @@ def test_breaches_are_sent_once_and_old_windows_leave_the_state(spark):
     assert held <= 4 * 12  # the last day's alone
 
 
+def test_an_error_moved_in_time_counts_once_in_a_window(spark):
+    landing, out = folders()
+    event = lambda eid, logged, ingested: _event(eid, logged, "high", None, "KeyError", "x", ingested)
+    first = [event("A", t(20), t(21)), event("B", t(20), t(21)), event("C", t(0), t(22)), event("C", t(22), t(22)), event(None, t(20), t(21))]
+    second = [event("A", t(40), t(41)), event("B", t(2), t(41)), event("C", t(11), t(42)), event("D", t(40), t(42)), event(None, t(41), t(42)),
+              event("A", t(20), t(43))]
+    for n, rows in enumerate((first, second)):
+        land(spark, rows, ERROR_EVENTS, landing, n)
+        handle, rates = se.rate_batch(spark, out)
+        query = se.run_available(se.error_rates(se.event_stream(spark, landing), "5 minutes", "1 hour", "1 hour"), f"{out}/_checkpoints/rates", handle, "update")
+    want = (se.window_starts(er.normalise(spark.createDataFrame(first + second, ERROR_EVENTS)), "5 minutes", "1 hour")
+            .groupBy("window_start", "severity").agg(F.count_distinct("error_id").alias("count")))
+    assert rows_of(rates.current().select("window_start", "severity", "count")) == rows_of(want)
+    # One row for each event and not for each window that holds it.
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= len(first + second)
+
+
 def test_error_contexts_follow_later_writes(spark):
     landing, out = folders()
     first, second = _events()
