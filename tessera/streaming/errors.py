@@ -43,7 +43,8 @@ HEAD_ENTRY = T.StructType([T.StructField("logged_at", TS), T.StructField("error_
 # all its records stays with a count of 0.
 PATTERN_STATE_SCHEMA = T.StructType(PATTERN_SCHEMA.fields + [T.StructField("head", T.ArrayType(HEAD_ENTRY))])
 NOTIFIED_SCHEMA = _schema(("error_id", S), ("pattern", S), ("severity", S), ("reason", S))
-RATE_EVENT = _schema(("error_id", S), ("severity", S), ("logged_at", TS), ("windows", T.ArrayType(TS)))
+# The windows that hold an event: the starts of the oldest and the newest, in microseconds since 1970, and the step between them.
+RATE_EVENT = _schema(("error_id", S), ("severity", S), ("logged_at", TS), ("oldest", L), ("newest", L), ("step", L))
 RATE_SCHEMA = _schema(("window_start", TS), ("severity", S), ("count", L), ("breach", B))
 
 
@@ -209,7 +210,7 @@ def window_starts(records: DataFrame, slide: str, length: str) -> DataFrame:
 
 
 def error_rates(events: DataFrame, slide: str, length: str, lateness: str) -> DataFrame:
-    """Distinct errors and moments with the windows that hold them, over a stream of events in ingestion order.
+    """Distinct errors and moments with the range of windows that hold them, over a stream of events in ingestion order.
 
     Events ingested more than ``lateness`` after they were logged don't count. The state has one row for each event,
     which Spark drops once no event can share a window with it.
@@ -218,26 +219,36 @@ def error_rates(events: DataFrame, slide: str, length: str, lateness: str) -> Da
     on_time = er.normalise(events).filter(epoch_micros("ingested_at") - epoch_micros("logged_at") <= late)
     timed = on_time.select("error_id", "severity", "logged_at", F.timestamp_micros(epoch_micros("logged_at")).alias("moment"))
     once = timed.withWatermark("moment", f"{keep} microseconds").dropDuplicates(["error_id", "severity", "moment"])
-    return once.select("error_id", "severity", "logged_at", holding_windows(F.col("logged_at"), slide, length).alias("windows"))
+    step, moment = F.lit(interval_micros(slide)).cast("bigint"), epoch_micros("logged_at")
+    ended = moment - F.lit(interval_micros(length)).cast("bigint")
+    return once.select("error_id", "severity", "logged_at", (ended - F.pmod(ended, step) + step).alias("oldest"),
+                       (moment - F.pmod(moment, step)).alias("newest"), step.alias("step"))
+
+
+def at_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def window_gains(fresh: DataFrame, known: DataFrame) -> DataFrame:
     """By how many distinct errors ``fresh`` events raise each window and severity, given the events ``known`` before.
 
     An error counts in a window with its first event there. Windows are intervals, so only the neighbours in time among
-    an error's events can have counted it. Events without an id give their windows a row but count as no error.
+    an error's events can have counted it, and those left are a range again. Events with the same range are counted
+    before it is spread over its windows. Events without an id give their windows a row but count as no error.
     """
     rows = fresh.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
     # Events without an id needn't meet, so they are spread by their time.
     error = Window.partitionBy("error_id", "severity", F.when(F.col("error_id").isNull(), F.col("logged_at")))
-    nothing = F.array().cast("array<timestamp_ntz>")
-    before = F.lag("windows").over(error.orderBy("logged_at", F.desc("known")))
-    after = F.last(F.when(F.col("known"), F.col("windows")), True).over(
+    before = F.lag("newest").over(error.orderBy("logged_at", F.desc("known")))
+    after = F.last(F.when(F.col("known"), F.col("oldest")), True).over(
         error.orderBy(F.desc("logged_at"), "known").rowsBetween(Window.unboundedPreceding, 0))
     placed = rows.withColumn("_before", before).withColumn("_after", after).filter(~F.col("known"))
-    counted = F.concat(F.coalesce("_before", nothing), F.coalesce("_after", nothing))
-    return (placed.select("error_id", "severity", F.explode(F.array_except("windows", counted)).alias("window_start"))
-            .groupBy("window_start", "severity").agg(F.count("error_id").alias("gain")))
+    # greatest and least pass over a neighbour that doesn't exist.
+    ranges = (placed.select("error_id", "severity", "step", F.greatest("oldest", F.col("_before") + F.col("step")).alias("first"),
+                            F.least("newest", F.col("_after") - F.col("step")).alias("last"))
+              .filter(F.col("first") <= F.col("last")).groupBy("severity", "step", "first", "last").agg(F.count("error_id").alias("n")))
+    return (ranges.select("severity", "n", F.explode(F.sequence("first", "last", "step")).alias("start"))
+            .groupBy(at_micros(F.col("start")).alias("window_start"), "severity").agg(F.sum("n").alias("gain")))
 
 
 def rate_batch(spark: SparkSession, out: str, limits: dict[str, int] | None = None):
@@ -250,12 +261,12 @@ def rate_batch(spark: SparkSession, out: str, limits: dict[str, int] | None = No
         # Stored and read back, so that Spark fits the number of tasks to the data.
         seen.append(epoch, batch)
         fresh = seen.written(epoch)
-        oldest = fresh.agg(F.min(F.array_min("windows"))).first()[0]
+        oldest = fresh.agg(F.min("oldest")).first()[0]
         if oldest is None:
             return
         # No earlier event, count or alert matters to this batch unless it is as young as the batch's oldest window.
-        known = seen.read(before=epoch).filter(F.col("logged_at") >= F.lit(oldest))
-        recent = F.col("window_start") >= F.lit(oldest)
+        known = seen.read(before=epoch).filter(F.col("newest") >= oldest)
+        recent = F.col("window_start") >= at_micros(F.lit(oldest).cast("bigint"))
         earlier = rates.current(before=epoch).filter(recent).select("window_start", "severity", "count")
         grown = window_gains(fresh, known).join(earlier, ["window_start", "severity"], "left").select(
             "window_start", "severity", (F.col("gain") + F.coalesce("count", F.lit(0))).alias("count"))

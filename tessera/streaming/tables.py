@@ -148,11 +148,15 @@ class EpochLog:
 
 
 def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,
-                  output_mode: str = "append", name: str | None = None, path: str | None = None) -> StreamingQuery:
+                  output_mode: str = "append", name: str | None = None, path: str | None = None,
+                  state_partitions: int = 24) -> StreamingQuery:
     """Process everything landed so far in micro-batches, then stop; progress lives in ``checkpoint``.
 
     Running it again later resumes from the checkpoint and only sees what landed since. Rows go to ``handler``, or
     as Parquet files to ``path``. Returns the ended query, which knows its progress.
+
+    Every partition of a stream's state writes files of its own in each batch, however little it holds, so there are
+    ``state_partitions`` at most and not as many as the session's shuffles have. A checkpoint keeps the number it began with.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
@@ -161,7 +165,14 @@ def run_available(stream: DataFrame, checkpoint: str, handler: Callable[[DataFra
         writer = writer.foreachBatch(handler)
     if path is not None:
         writer = writer.format("parquet").option("path", path)
-    query = writer.trigger(availableNow=True).start()
+    conf, partitions = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
+    conf.set(partitions, min(int(before), state_partitions))
+    try:
+        # The query takes the settings as they are when it starts.
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(partitions, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -171,6 +171,35 @@ def test_an_error_moved_in_time_counts_once_in_a_window(spark):
     assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= len(first + second)
 
 
+def test_state_partitions_do_not_follow_those_of_shuffles(spark):
+    landing, out = folders()
+    land(spark, _events()[0], ERROR_EVENTS, landing, 0)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        handle, _ = se.rate_batch(spark, out)
+        query = se.run_available(se.error_rates(se.event_stream(spark, landing), "5 minutes", "1 hour", "1 hour"), f"{out}/_checkpoints/rates", handle, "update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert [state.numShufflePartitions for state in query.lastProgress.stateOperators] == [24]
+
+
+@pytest.mark.parametrize("slide, length", [("5 minutes", "1 hour"), ("15 minutes", "20 minutes"), ("10 minutes", "5 minutes")])
+def test_error_rates_for_windows_of_other_lengths(spark, slide, length):
+    landing, out = folders()
+    # Errors that are logged again before, after and between their earlier moments.
+    event = lambda i, minute, ingested: _event(f"E{i}", t(minute), "high", None, "KeyError", "x", t(ingested))
+    first = [event(i, 7 * i % 50, 50) for i in range(9)] + [event(1, 31, 50), event(2, 0, 50)]
+    second = [event(i, 11 * i % 55, 55) for i in range(9)] + [event(1, 20, 55), event(2, 7, 55)]
+    for n, rows in enumerate((first, second)):
+        land(spark, rows, ERROR_EVENTS, landing, n)
+        got = se.stream_error_rates(spark, landing, out, slide=slide, length=length)
+    want = (se.window_starts(er.normalise(spark.createDataFrame(first + second, ERROR_EVENTS)), slide, length)
+            .groupBy("window_start", "severity").agg(F.count_distinct("error_id").alias("count")))
+    assert rows_of(got.select("window_start", "severity", "count")) == rows_of(want)
+
+
 def test_error_contexts_follow_later_writes(spark):
     landing, out = folders()
     first, second = _events()
