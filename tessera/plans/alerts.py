@@ -37,10 +37,7 @@ def outbox(spark: SparkSession, root: str, as_of: str = MARKET_AS_OF) -> DataFra
     run_times = results.groupBy("run_id").agg(F.max("run_ts").alias("run_ts"))
     quality = dq.quality_alert_records(results).join(run_times, "run_id")
     failures = al.failure_alert_records(read_source(spark, root, "task_runs"))
-    events = read_source(spark, root, "error_events")
-    trace = F.substring("stack_trace", 1, er.TRACE_CHARS).alias("stack_trace")
-    records = er.normalise(er.latest_writes(er.needed_columns(events, extra=(trace,))), extra=("stack_trace",))
-    plain = records.drop("stack_trace")
+    plain, records = er.alert_sources(read_source(spark, root, "error_events"))
     errors = er.error_alert_records(records, er.errors_to_notify(plain), er.error_rate_breaches(plain))
     return al.outbox(market, quality, failures, errors)
 

@@ -14,6 +14,7 @@ from tessera.operators import alerts as al
 from tessera.operators import errors as er
 from tessera.plans import alerts as alert_jobs
 from tessera.plans.market import market_alert_outbox
+from tessera.sources.schemas import ERROR_EVENTS
 
 OUTBOX = ("alert_ref string, alert_type string, severity string, title string, message string, "
           "created_at timestamp_ntz, recipients array<string>, metadata map<string,string>")
@@ -98,6 +99,22 @@ def test_trailing_hour_counts_match_brute_force(spark):
     assert {(r.error_id, r.severity): r["count"] for r in found} == expected
 
 
+def test_routing_reads_no_texts_of_errors(spark):
+    at = dt.datetime(2025, 12, 1, 10)
+    # Made-up errors: the second is written again with another message and trace.
+    write = lambda eid, message, trace, minute: (eid, at, "high", None, "KeyError", message, trace, ("u", "s", "r", "api", "read", "prod", "1"), None, [], None,
+                                                 None, None, None, at + dt.timedelta(minutes=minute))
+    events = spark.createDataFrame([write("E1", "one", "x" * 600, 1), write("E2", "old", "t1", 1), write("E2", "new", None, 2)], ERROR_EVENTS)
+    plain, records = er.alert_sources(events)
+    alerts = al.outbox(errors=er.error_alert_records(records, er.errors_to_notify(plain), er.error_rate_breaches(plain)))
+    shown = {r.alert_ref: (r.message, r.metadata["trace"]) for r in alerts.collect()}
+    assert shown == {"error:E1": ("one", "x" * 500), "error:E2": ("new", None)}
+    routed = al.route_alerts(alerts, ["chat"], al.recipient_table(spark, {}))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring(stack_trace" in plan(alerts) and "substring(stack_trace" not in plan(routed)
+    assert routed.count() == 2
+
+
 def test_a_run_delivers_its_own_alerts_once(spark, tmp_path):
     wh = str(tmp_path / "wh")
     for _ in range(2):
