@@ -99,6 +99,13 @@ def test_trailing_hour_counts_match_brute_force(spark):
     assert {(r.error_id, r.severity): r["count"] for r in found} == expected
 
 
+def test_records_are_ordered_once_for_all_severities(spark):
+    records = spark.createDataFrame([("e1", "high", dt.datetime(2025, 12, 1))], "error_id string, severity string, logged_at timestamp_ntz")
+    plan = er.error_rate_breaches(records)._jdf.queryExecution().optimizedPlan().toString()
+    # Busy minutes only filter the records; an inner join would repeat each for every severity with a limit.
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan
+
+
 def test_routing_reads_no_texts_of_errors(spark):
     at = dt.datetime(2025, 12, 1, 10)
     # Made-up errors: the second is written again with another message and trace.
